@@ -17,10 +17,10 @@ WITH parsed AS (
   FROM device_reports)
 SELECT mdr_report_key, event_type, report_source_code,
   CASE WHEN source_type IS NULL THEN NULL
-       ELSE array_to_string(list_transform(source_type, x -> coalesce(x, '')), '; ') END AS source_type,
+       ELSE array_to_string(list_transform(source_type, lambda x: coalesce(x, '')), '; ') END AS source_type,
   reporter_occupation_code, adverse_event_flag, product_problem_flag,
   CASE WHEN type_of_report IS NULL THEN NULL
-       ELSE array_to_string(list_transform(type_of_report, x -> coalesce(x, '')), '; ') END AS type_of_report,
+       ELSE array_to_string(list_transform(type_of_report, lambda x: coalesce(x, '')), '; ') END AS type_of_report,
   manufacturer_name, report_number,
   CAST(round(TRY_CAST(number_devices_in_event AS DECIMAL(38,10))) AS BIGINT) AS number_devices_in_event,
   CAST(round(TRY_CAST(number_patients_in_event AS DECIMAL(38,10))) AS BIGINT) AS number_patients_in_event,
