@@ -19,10 +19,11 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "postmarket",
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with the settings above, for local runs and tests."""
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
