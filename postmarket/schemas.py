@@ -75,6 +75,13 @@ LANDING = [
 # Raw store: one report document per row plus its landing columns.
 DEVICE_REPORTS = T.StructType(REPORT.fields + LANDING)
 
+# The store this package writes: the raw rows plus, for landed lines, the line number and
+# the JSON payload as fetched (null for rows carried over from an older store).
+RAW_STORE = T.StructType(DEVICE_REPORTS.fields + [
+    T.StructField("_line_no", T.LongType()),
+    T.StructField("_payload", T.StringType()),
+])
+
 STAGED_RECORDS = T.StructType([
     T.StructField("src_file", T.StringType()),
     T.StructField("member", T.StringType()),
