@@ -110,9 +110,11 @@ def metrics(star: DataFrame, problem_star: DataFrame | None, measures, by=(), wh
         # Two one-row results: stack them and keep each measure's single value.
         stacked = left.unionByName(right, allowMissingColumns=True)
         return stacked.agg(*[F.max(m).alias(m) for m in measures])
-    cond = [left[d].eqNullSafe(right[d]) for d in by]
+    # Both sides may come from one star, so the right side's keys are renamed first.
+    right = right.select(*[F.col(d).alias(f"_r_{d}") for d in by], *problem_m)
+    cond = [F.col(d).eqNullSafe(F.col(f"_r_{d}")) for d in by]
     joined = left.join(right, cond, "full")
-    keys = [F.coalesce(left[d], right[d]).alias(d) for d in by]
+    keys = [F.coalesce(F.col(d), F.col(f"_r_{d}")).alias(d) for d in by]
     return joined.select(*keys, *[F.col(m) for m in measures])
 
 
