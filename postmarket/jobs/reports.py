@@ -113,7 +113,8 @@ def report_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def co_reported_manufacturers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.co_reported_manufacturers(curated(spark, tables_dir).devices)
+    return analyses.co_reported_manufacturers(
+        curated(spark, tables_dir).devices_with(["device_manufacturer_name"]))
 
 
 # Profiles ---------------------------------------------------------------------------------
@@ -130,13 +131,17 @@ def completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.completeness(curated(spark, tables_dir).facts)
 
 
+CARDINALITY_COLUMNS = ["product_code", "brand_name", "device_manufacturer_name", "medical_specialty"]
+
+
 def device_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.device_cardinality(curated(spark, tables_dir).devices)
+    return profile.device_cardinality(curated(spark, tables_dir).devices_with(CARDINALITY_COLUMNS))
 
 
 def top_specialties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The notebook form: k = 15, leaving out '' and 'Unknown'."""
-    return profile.top_specialties(curated(spark, tables_dir).devices, k=15, exclude=("", "Unknown"))
+    devices = curated(spark, tables_dir).devices_with(["medical_specialty"])
+    return profile.top_specialties(devices, k=15, exclude=("", "Unknown"))
 
 
 def narrative_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +162,8 @@ def quarterly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def field_missing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = curated(spark, tables_dir)
-    return profile.field_missing_rates(c.facts, c.devices, c.patients)
+    devices = c.devices_with(["product_code", "brand_name", "device_class", "medical_specialty"])
+    return profile.field_missing_rates(c.facts, devices, c.patients)
 
 
 def device_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,11 +180,12 @@ def usable_text_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def primary_device_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = curated(spark, tables_dir)
-    return profile.primary_device_loss(c.devices, c.primary_device)
+    devices = c.devices_with(["brand_name", "device_manufacturer_name"])
+    return profile.primary_device_loss(devices, c.primary_device)
 
 
 def approx_device_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.approx_device_cardinality(curated(spark, tables_dir).devices)
+    return profile.approx_device_cardinality(curated(spark, tables_dir).devices_with(CARDINALITY_COLUMNS))
 
 
 def approx_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

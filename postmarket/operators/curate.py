@@ -53,28 +53,36 @@ def fact_adverse_event(raw: DataFrame) -> DataFrame:
     )
 
 
-def dim_device(raw: DataFrame) -> DataFrame:
-    """One row per element of each report's device list; nothing trimmed or case-folded."""
-    d = F.col("d")
-    return (raw.select("mdr_report_key", "_partition", F.explode("device").alias("d"))
-            .select(
-                "mdr_report_key",
-                d["device_sequence_number"].alias("device_sequence_number"),
-                d["brand_name"].alias("brand_name"),
-                d["generic_name"].alias("generic_name"),
-                d["manufacturer_d_name"].alias("device_manufacturer_name"),
-                d["model_number"].alias("model_number"),
-                d["catalog_number"].alias("catalog_number"),
-                d["lot_number"].alias("lot_number"),
-                d["device_report_product_code"].alias("product_code"),
-                d["implant_flag"].alias("implant_flag"),
-                d["udi_di"].alias("udi_di"),
-                d["openfda"]["device_class"].alias("device_class"),
-                d["openfda"]["device_name"].alias("openfda_device_name"),
-                d["openfda"]["medical_specialty_description"].alias("medical_specialty"),
-                d["openfda"]["regulation_number"].alias("regulation_number"),
-                "_partition",
-            ))
+# Output column of dim_device -> its path inside one element of the device list.
+DEVICE_FIELDS = {
+    "device_sequence_number": "device_sequence_number",
+    "brand_name": "brand_name",
+    "generic_name": "generic_name",
+    "device_manufacturer_name": "manufacturer_d_name",
+    "model_number": "model_number",
+    "catalog_number": "catalog_number",
+    "lot_number": "lot_number",
+    "product_code": "device_report_product_code",
+    "implant_flag": "implant_flag",
+    "udi_di": "udi_di",
+    "device_class": "openfda.device_class",
+    "openfda_device_name": "openfda.device_name",
+    "medical_specialty": "openfda.medical_specialty_description",
+    "regulation_number": "openfda.regulation_number",
+}
+
+
+def dim_device(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per element of each report's device list; nothing trimmed or case-folded.
+
+    The per-field arrays (``device.brand_name``, ...) are zipped and exploded, so a
+    consumer naming ``columns`` makes the scan read only those fields of the nested list.
+    A null or empty list gives no rows; a null element gives a row of nulls.
+    """
+    names = list(DEVICE_FIELDS) if columns is None else [c for c in DEVICE_FIELDS if c in columns]
+    zipped = F.arrays_zip(*[F.col(f"device.{DEVICE_FIELDS[n]}").alias(n) for n in names])
+    return (raw.select("mdr_report_key", "_partition", F.explode(zipped).alias("d"))
+            .select("mdr_report_key", *[F.col("d")[n].alias(n) for n in names], "_partition"))
 
 
 def redaction_flag(text: Column) -> Column:
@@ -130,14 +138,17 @@ def _nulls_last_key(cols: list[str]) -> list[Column]:
     return out
 
 
+PRIMARY_ORDER = ["device_sequence_number", "brand_name", "product_code", "generic_name",
+                 "device_manufacturer_name", "device_class", "medical_specialty"]
+
+
 def device_primary(devices: DataFrame) -> DataFrame:
     """One primary device per report key (null keys form one group).
 
     Order: sequence number as text ('10' before '2'), then brand, product code, generic
     name, manufacturer, class and specialty, each ascending with nulls last.
     """
-    order = ["device_sequence_number", "brand_name", "product_code", "generic_name",
-             "device_manufacturer_name", "device_class", "medical_specialty"]
+    order = PRIMARY_ORDER
     best = F.min(F.struct(*_nulls_last_key(order))).alias("best")
     picked = devices.groupBy("mdr_report_key").agg(best)
     fields = {c: F.col("best")[f"v{i}"] for i, c in enumerate(order)}
@@ -259,9 +270,13 @@ class Curated:
     def problems(self) -> DataFrame:
         return self._get("problems", lambda: bridge_device_problem(self.raw))
 
+    def devices_with(self, columns: list[str]) -> DataFrame:
+        """Device rows with only the named columns, so the scan reads only those fields."""
+        return dim_device(self.raw, columns)
+
     @property
     def primary_device(self) -> DataFrame:
-        return self._get("primary_device", lambda: device_primary(self.devices))
+        return self._get("primary_device", lambda: device_primary(self.devices_with(PRIMARY_ORDER)))
 
     @property
     def primary_patient(self) -> DataFrame:
