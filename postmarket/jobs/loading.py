@@ -74,7 +74,7 @@ def land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     now = dt.datetime.now()
     root = new_workspace(spark, "land-raw")
     landed = ingest.landed_rows(lines, outcomes, export_date, now)
-    landed.repartition("_partition").write.partitionBy("_partition").parquet(f"{root}/landed")
+    landed.hint("rebalance", "_partition").write.partitionBy("_partition").parquet(f"{root}/landed")
     ingest.quarantined_lines(lines, outcomes, now).write.parquet(f"{root}/quarantine")
     out = spark.read.parquet(f"{root}/landed")
     return out.select("mdr_report_key", "_partition", "_src_file", F.col("_line_no").alias("line_no"),

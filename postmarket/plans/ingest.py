@@ -232,15 +232,19 @@ def run_ingest(spark: SparkSession, paths: IngestPaths, entries: DataFrame, stag
     export_date = dt.date.fromisoformat(newest) if newest else None
 
     names = chosen.select(F.col("file").alias("src_file"))
-    lines = parsed_lines(staged.join(F.broadcast(names), "src_file", "left_semi")).checkpoint()
+    # Lines are parsed twice rather than stored: the outcome pass needs only validity, and
+    # the landing pass reads only lines of landing files.
+    lines = parsed_lines(staged.join(F.broadcast(names), "src_file", "left_semi"))
     outcomes = file_outcomes(chosen, lines).checkpoint()
 
     quarantined_lines(lines, outcomes, now).write.mode("append").parquet(paths.quarantine)
 
     landed = landed_rows(lines, outcomes, export_date, now)
-    published = sorted(r[0] for r in outcomes.where(F.col("status") == "LOADED").select("partition").collect())
+    loaded = outcomes.where(F.col("status") == "LOADED").select("partition", "loaded_records").collect()
+    published = sorted(r[0] for r in loaded)
+    with_rows = [r[0] for r in loaded if r[1] > 0]
     if published:
-        replace_partitions(spark, landed, paths.store, published)
+        replace_partitions(spark, landed, paths.store, published, present=with_rows)
 
     new_ledger = ledger_after(current, outcomes, export_date, now)
     ledger_table.write(new_ledger)

@@ -47,25 +47,33 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def write_partitioned(df: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Writes a whole table partitioned by ``_partition`` (replacing only partitions present)."""
-    out = df.repartition(partitions, PARTITION_COLUMN) if partitions else df.repartition(PARTITION_COLUMN)
+def write_partitioned(df: DataFrame, path: str) -> None:
+    """Writes rows partitioned by ``_partition``, replacing only the partitions present.
+
+    The rebalance hint groups each partition's rows into few tasks (few files per folder)
+    while letting adaptive execution split a partition that is far larger than the rest,
+    so one oversized file id never funnels into a single task.
+    """
+    out = df.hint("rebalance", PARTITION_COLUMN)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN).parquet(path))
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, path: str, replaced: list[str]) -> None:
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, replaced: list[str],
+                       present: list[str] | None = None) -> None:
     """Makes each partition in ``replaced`` hold exactly its rows of ``df``.
 
     Partitions with rows are rewritten by one dynamic overwrite; those left without rows
     are cleared by overwriting their folder with an empty result. Other partitions are
-    untouched. ``replaced`` is a list of file ids, bounded by the manifest size.
+    untouched. ``replaced`` is a list of file ids, bounded by the manifest size;
+    ``present``, when the caller knows it, names the partitions that have rows and saves
+    a pass over ``df``.
     """
     replaced = sorted({_check_value(p) for p in replaced})
-    present = {r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()}
-    unexpected = present - set(replaced)
-    if unexpected:
-        raise ValueError(f"rows for partitions not being replaced: {sorted(unexpected)[:5]}")
+    df = df.where(F.col(PARTITION_COLUMN).isin(replaced)) if replaced else df.limit(0)
+    if present is None:
+        present = {r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()}
+    present = set(present) & set(replaced)
     if present:
         write_partitioned(df, path)
     empty = df.drop(PARTITION_COLUMN).limit(0)
