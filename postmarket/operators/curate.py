@@ -209,6 +209,24 @@ def search_corpus(narratives: DataFrame, facts: DataFrame, primary: DataFrame,
     )
 
 
+def left_join_on_key(left: DataFrame, rights: list[DataFrame], key: str = "mdr_report_key") -> DataFrame:
+    """``left`` left-joined to each of ``rights`` on a key, null-key rows kept out of the shuffle.
+
+    A null key can never match, so those rows skip the joins and get null right-hand
+    columns; a large share of null keys then cannot pile into one task.
+    """
+    matched = left.where(F.col(key).isNotNull())
+    extra: list[tuple[str, str]] = []
+    for right in rights:
+        r = right.where(F.col(key).isNotNull())
+        extra += [(c, t) for c, t in r.dtypes if c != key]
+        matched = matched.join(r, key, "left")
+    names = [c for c, _ in extra]
+    unmatched = left.where(F.col(key).isNull()).select(
+        *left.columns, *[F.lit(None).cast(t).alias(c) for c, t in extra])
+    return matched.select(*left.columns, *names).unionByName(unmatched)
+
+
 def event_star(facts: DataFrame, primary: DataFrame, patients_primary: DataFrame) -> DataFrame:
     """One row per fact row with its primary device and patient; no report is lost.
 
@@ -221,7 +239,7 @@ def event_star(facts: DataFrame, primary: DataFrame, patients_primary: DataFrame
          .select("mdr_report_key", "brand_name", "generic_name", "product_code", "device_class",
                  "medical_specialty", F.col("device_manufacturer_name").alias("manufacturer_name")))
     s = patients_primary.where(F.col("mdr_report_key").isNotNull())
-    return (f.join(p, "mdr_report_key", "left").join(s, "mdr_report_key", "left")
+    return (left_join_on_key(f, [p, s])
             .select("mdr_report_key", "event_type", "report_year", "report_source_code",
                     "reporter_occupation", "date_received", "reporting_lag_days", "brand_name",
                     "generic_name", "product_code", "device_class", "medical_specialty",
@@ -233,7 +251,7 @@ def problem_star(problems: DataFrame, star: DataFrame) -> DataFrame:
     s = star.where(F.col("mdr_report_key").isNotNull()).select(
         "mdr_report_key", "event_type", "report_year", "product_code", "brand_name",
         "manufacturer_name", "patient_sex")
-    return (problems.select("mdr_report_key", "device_problem").join(s, "mdr_report_key", "left")
+    return (left_join_on_key(problems.select("mdr_report_key", "device_problem"), [s])
             .select("mdr_report_key", "device_problem", "event_type", "report_year", "product_code",
                     "brand_name", "manufacturer_name", "patient_sex"))
 
