@@ -63,7 +63,7 @@ def staged_file_outcomes(spark: SparkSession, tables_dir: str) -> tuple[DataFram
     lines = archives.parsed_lines(staged)
     newest = entries.agg(F.max("export_date")).first()[0]
     export_date = dt.date.fromisoformat(newest) if newest else None
-    return ingest.file_outcomes(fetched, lines), lines, export_date
+    return ingest.file_outcomes(fetched, lines, staged.select("src_file")), lines, export_date
 
 
 def land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -199,7 +199,9 @@ def approx_lag_quantiles(facts: DataFrame, quantiles=QUANTILES, accuracy: int =
     f = facts.where(lag.between(0, PLAUSIBLE_LAG_MAX))
     qs = list(quantiles)
     sketch = f.agg(F.percentile_approx(lag, qs, accuracy).alias("q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("q").alias("lag"))
+    # With no qualifying lag the sketch is null; every quantile then reports null.
+    values = F.coalesce(F.col("q"), F.array_repeat(F.lit(None).cast("int"), len(qs)))
+    pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), values.alias("lag"))
     return sketch.select(F.explode(pairs).alias("p")).select(
         F.col("p")["quantile"].cast("double").alias("quantile"),
         F.col("p")["lag"].cast("int").alias("lag_days"))

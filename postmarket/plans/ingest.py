@@ -100,18 +100,25 @@ def plan_sync(files: DataFrame, ledger: DataFrame, detect: str = "export", max_p
     return _cap(chosen, max_partitions).select("partition", "file", "position", "records", "reason")
 
 
-def file_outcomes(files: DataFrame, lines: DataFrame) -> DataFrame:
+def file_outcomes(files: DataFrame, lines: DataFrame, fetched_files: DataFrame | None = None) -> DataFrame:
     """The load outcome of each file: LOADED with its non-blank lines, or FAILED with a reason.
 
-    A file with staged lines lands only if every line is valid. A file without staged lines
-    is LOADED with 0 rows when it declares 0 records, else FAILED as not fetched.
+    A fetched file lands only if every non-blank line is valid (one holding only blank
+    lines lands with 0 rows). A file that was not fetched is LOADED with 0 rows when it
+    declares 0 records, else FAILED. ``fetched_files`` (column ``src_file``) names the
+    fetched files; by default, those with a non-blank line.
     """
     per_file = lines.groupBy(F.col("src_file").alias("file")).agg(
         F.count(F.lit(1)).alias("_lines"),
         F.count_if(~F.col("valid")).alias("_bad"),
         F.min(F.when(~F.col("valid"), F.col("line_no"))).alias("_first_bad"))
     j = files.join(per_file, "file", "left")
-    fetched = F.col("_lines").isNotNull()
+    if fetched_files is not None:
+        got = fetched_files.select(F.col("src_file").alias("file")).distinct().withColumn("_fetched", F.lit(True))
+        j = j.join(got, "file", "left")
+        fetched = F.col("_fetched").isNotNull()
+    else:
+        fetched = F.col("_lines").isNotNull()
     status = (F.when(~fetched, F.when(F.col("records") == 0, F.lit("LOADED")).otherwise(F.lit("FAILED")))
               .when(F.col("_bad") > 0, F.lit("FAILED")).otherwise(F.lit("LOADED")))
     error = (F.when(~fetched & (F.col("records") != 0),
@@ -234,8 +241,9 @@ def run_ingest(spark: SparkSession, paths: IngestPaths, entries: DataFrame, stag
     names = chosen.select(F.col("file").alias("src_file"))
     # Lines are parsed twice rather than stored: the outcome pass needs only validity, and
     # the landing pass reads only lines of landing files.
-    lines = parsed_lines(staged.join(F.broadcast(names), "src_file", "left_semi"))
-    outcomes = file_outcomes(chosen, lines).checkpoint()
+    chosen_staged = staged.join(F.broadcast(names), "src_file", "left_semi")
+    lines = parsed_lines(chosen_staged)
+    outcomes = file_outcomes(chosen, lines, chosen_staged.select("src_file")).checkpoint()
 
     quarantined_lines(lines, outcomes, now).write.mode("append").parquet(paths.quarantine)
 

@@ -99,6 +99,16 @@ def test_republished_empty_file_clears_partition(spark, store):
     assert rows_by_partition(spark, store) == {"2024q2-0001": 1}
 
 
+def test_fetched_file_of_blank_lines_lands_empty(spark, store):
+    entries = manifest(spark, "2026-12-06", [(url("2024q1"), 3), (url("2024q2"), 2)])
+    result = ingest.run_ingest(spark, store, entries, staged(spark, {url("2024q1"): ["", " "]}),
+                               mode="BACKFILL")
+    led = {r["partition"]: r for r in result.ledger.collect()}
+    assert led["2024q1-0001"]["status"] == "LOADED" and led["2024q1-0001"]["loaded_records"] == 0
+    assert led["2024q2-0001"]["status"] == "FAILED"
+    assert rows_by_partition(spark, store) == {"2024q2-0001": 1}
+
+
 def test_new_export_reloads_every_file_unless_counting(spark, store):
     files = [(url("2024q1"), 2), (url("2024q2"), 1)]
     lines = staged(spark, {url("2024q1"): [line("n1"), line("n2")], url("2024q2"): [line("n3")]})
