@@ -38,18 +38,24 @@ def _for_code(star: DataFrame, code: DataFrame) -> DataFrame:
     return star.join(F.broadcast(code), "product_code", "left_semi")
 
 
-def event_counts_by_year(star: DataFrame, code: DataFrame | None = None) -> DataFrame:
+def _where(df: DataFrame, where) -> DataFrame:
+    return df if where is None else df.where(where)
+
+
+def event_counts_by_year(star: DataFrame, code: DataFrame | None = None, where=None) -> DataFrame:
     """Report, death, injury and malfunction counts per report year for one product code."""
+    star = _where(star, where)
     code = leading_product_code(star) if code is None else code
     return (_for_code(star, code).groupBy("report_year")
             .agg(report_count(), *event_type_counts()))
 
 
 def recent_report_count(star: DataFrame, as_of: dt.date, years: int = 2,
-                        code: DataFrame | None = None) -> DataFrame:
+                        code: DataFrame | None = None, where=None) -> DataFrame:
     """Reports per event type for one product code, received in the trailing ``years``."""
     if years <= 0:
         raise ValueError("years must be positive")
+    star = _where(star, where)
     code = leading_product_code(star) if code is None else code
     end = F.lit(as_of)
     start = F.add_months(end, -12 * years)
@@ -57,25 +63,27 @@ def recent_report_count(star: DataFrame, as_of: dt.date, years: int = 2,
             .groupBy("event_type").agg(report_count()))
 
 
-def report_trend(star: DataFrame, grain: str = "quarter", code: DataFrame | None = None) -> DataFrame:
+def report_trend(star: DataFrame, grain: str = "quarter", code: DataFrame | None = None,
+                 where=None) -> DataFrame:
     """Total and event-type report counts per period for one product code."""
+    star = _where(star, where)
     code = leading_product_code(star) if code is None else code
     return (_for_code(star, code).where(F.col("date_received").isNotNull())
             .groupBy(_period(F.col("date_received"), grain).alias("period_start"))
             .agg(report_count(), *event_type_counts()))
 
 
-def top_manufacturers(star: DataFrame, k: int = 10) -> DataFrame:
+def top_manufacturers(star: DataFrame, k: int = 10, where=None) -> DataFrame:
     """Primary-device manufacturers ranked by report count (names exactly as written)."""
-    agg = (star.where(F.col("manufacturer_name").isNotNull())
+    agg = (_where(star, where).where(F.col("manufacturer_name").isNotNull())
            .groupBy("manufacturer_name").agg(report_count()))
     ranked = top_k(agg, k, [F.col("report_count").desc(), F.col("manufacturer_name").asc()])
     return ranked.select(F.col("rank").cast("int"), "manufacturer_name", "report_count")
 
 
-def top_problems(problem_star: DataFrame, k: int = 10) -> DataFrame:
+def top_problems(problem_star: DataFrame, k: int = 10, where=None) -> DataFrame:
     """Device problems ranked by the number of distinct reports citing them."""
-    agg = (problem_star.where(F.col("device_problem").isNotNull()).groupBy("device_problem")
+    agg = (_where(problem_star, where).where(F.col("device_problem").isNotNull()).groupBy("device_problem")
            .agg(F.count_distinct("mdr_report_key").alias("affected_report_count")))
     ranked = top_k(agg, k, [F.col("affected_report_count").desc(), F.col("device_problem").asc()])
     return ranked.select(F.col("rank").cast("int"), "device_problem", "affected_report_count")
