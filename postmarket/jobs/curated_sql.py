@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the curated tables, used to test the Spark jobs.
+"""Expected-result SQL (DuckDB dialect) for the curated tables, used to test the Spark jobs.
 
 Each statement reads the input tables registered as views under their own names
 (``device_reports``, ``load_ledger``, ...) and states independently of Spark what a

@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the enrichment jobs: the sample, the lexicon
+"""Expected-result SQL (DuckDB dialect) for the enrichment jobs: the sample, the lexicon
 labels and the check of the enrichment table."""
 
-from postmarket.jobs.reference_sql import over_curated
+from postmarket.jobs.curated_sql import over_curated
 from postmarket.operators.enrich import (FAILURE_MODE_FALLBACK, FAILURE_MODE_PHRASES, SEVERITY_FALLBACK,
                                          SEVERITY_PHRASES)
 

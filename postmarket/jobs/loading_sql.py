@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the manifest, planning, ledger and refresh jobs."""
+"""Expected-result SQL (DuckDB dialect) for the manifest, planning, ledger and refresh jobs."""
 
-from postmarket.jobs.reference_sql import over_curated
+from postmarket.jobs.curated_sql import over_curated
 
 _FILE_ID = r"'([^/]+)/device-event-([0-9]{4})[^/]*$'"
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postmarket.jobs.common import curated
 from postmarket.operators import analyses, metrics, profile, quality
@@ -237,5 +236,3 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_monitor_rows(spark: SparkSession, tables_dir: str, measured_at: dt.datetime) -> DataFrame:
     return quality.quality_metrics(curated(spark, tables_dir).facts, measured_at)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "dt"}]

@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the metrics, analyses, profiles and checks in
+"""Expected-result SQL (DuckDB dialect) for the metrics, analyses, profiles and checks in
 ``postmarket.jobs.reports``, over the input tables registered as views by name."""
 
-from postmarket.jobs.reference_sql import over_curated
+from postmarket.jobs.curated_sql import over_curated
 
 EVENT_COUNTS_BY_YEAR_SQL = over_curated("""
 SELECT report_year, count(mdr_report_key) AS report_count,

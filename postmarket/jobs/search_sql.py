@@ -1,11 +1,11 @@
-"""Reference SQL (DuckDB dialect) for the search jobs in ``postmarket.jobs.search``.
+"""Expected-result SQL (DuckDB dialect) for the search jobs in ``postmarket.jobs.search``.
 
 The keyword statements state the same BM25 ranking (k1 = 1.2, b = 0.75, scores rounded
 to 6 decimals, ties by segment key) and the embedding statements the same cosine
 ranking, so they check the Spark plans end to end.
 """
 
-from postmarket.jobs.reference_sql import over_curated
+from postmarket.jobs.curated_sql import over_curated
 
 TERMS = r"regexp_extract_all(lower({x}), '[\p{{L}}\p{{Nd}}]+')"
 

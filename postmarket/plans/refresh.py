@@ -97,3 +97,37 @@ class CuratedStore:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+class StoredCurated(curate.Curated):
+    """The curated view read from tables a ``CuratedStore`` maintains, instead of being
+    derived from the raw store on every query. Joined views (primary picks, stars,
+    corpus) are still computed from the stored tables."""
+
+    def __init__(self, store: CuratedStore):
+        super().__init__(raw=None)
+        self.store = store
+
+    @property
+    def facts(self) -> DataFrame:
+        return self._get("facts", lambda: self.store.read("fact_adverse_event"))
+
+    @property
+    def devices(self) -> DataFrame:
+        return self._get("devices", lambda: self.store.read("dim_device"))
+
+    def devices_with(self, columns: list[str]) -> DataFrame:
+        return self.devices.select("mdr_report_key", *[c for c in curate.DEVICE_FIELDS if c in columns],
+                                   "_partition")
+
+    @property
+    def narratives(self) -> DataFrame:
+        return self._get("narratives", lambda: self.store.read("event_narrative"))
+
+    @property
+    def patients(self) -> DataFrame:
+        return self._get("patients", lambda: self.store.read("patient_outcome"))
+
+    @property
+    def problems(self) -> DataFrame:
+        return self._get("problems", lambda: self.store.read("bridge_device_problem"))

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with DuckDB reference SQL over the same Parquet tables."""
+"""Comparison of a Spark result with DuckDB expected-result SQL over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -177,3 +177,17 @@ def test_incremental_refresh_equals_full_rebuild(spark, store, tmp_path):
         assert a == b, name
     counts = {r["table_name"]: r["rows"] for r in inc.row_counts().collect()}
     assert counts["fact_adverse_event"] == raw.count()
+
+
+def test_stored_curated_tables_give_the_same_metrics(spark, store, tmp_path):
+    from postmarket.operators import curate, metrics
+    from postmarket.plans.refresh import StoredCurated
+    raw = read_store(spark, store.store)
+    cs = CuratedStore(spark, str(tmp_path / "curated"))
+    cs.refresh(raw)
+    stored, derived = StoredCurated(cs), curate.Curated(raw)
+    for c in (stored, derived):
+        assert c.devices_with(["brand_name"]).columns == ["mdr_report_key", "brand_name", "_partition"]
+    a = sorted(map(tuple, metrics.report_metrics(stored.star, by=("event_type",)).collect()))
+    b = sorted(map(tuple, metrics.report_metrics(derived.star, by=("event_type",)).collect()))
+    assert a == b
