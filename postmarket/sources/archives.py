@@ -5,7 +5,8 @@ exactly one complete JSON object with no key repeated inside any object. Parsing
 the duplicate-key test are Spark's own (``try_parse_json`` refuses repeated keys);
 because that parser stops after the first value, a structural test rejects anything
 after the object: string literals are blanked, then balanced brackets are folded from
-the inside out, and a single object folds to exactly one token.
+the inside out, and a single object folds to exactly one token. Report documents fold in
+a few rounds; a deeper document keeps folding, one round per remaining open bracket.
 """
 
 from __future__ import annotations
@@ -21,23 +22,35 @@ from postmarket.sources.manifest import partition_id
 JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # An innermost object or array: brackets with no brackets inside.
 INNERMOST = r"\{[^{}\[\]]*+\}|\[[^{}\[\]]*+\]"
-# Folding rounds; report documents nest four levels deep.
-MAX_DEPTH = 12
+# The four white-space characters JSON allows between tokens.
+JSON_SPACE = r"[ \t\n\r]"
+# Fixed folding rounds; report documents nest four levels deep.
+FIXED_ROUNDS = 12
+# White space for blank lines: ASCII space characters, Unicode separators and the other
+# characters trimming treats as blank.
+BLANK_LINE = r"^[\s\p{Z}\x1c-\x1f\x85]*$"
 
 REPORT_DDL = REPORT.simpleString()
 
 
 def is_blank(body: Column) -> Column:
-    return body.isNull() | body.rlike(r"^\s*$")
+    return body.isNull() | body.rlike(BLANK_LINE)
+
+
+def _open_brackets(s: Column) -> Column:
+    return F.length(s) - F.length(F.translate(s, "{[", ""))
 
 
 def single_object(body: Column) -> Column:
     """True when the text is one JSON object and nothing else but white space."""
     s = F.regexp_replace(body, JSON_STRING, '""')
-    s = F.regexp_replace(s, r"\s++", "")
-    for _ in range(MAX_DEPTH):
+    s = F.regexp_replace(s, JSON_SPACE + "++", "")
+    for _ in range(FIXED_ROUNDS):
         s = F.regexp_replace(s, INNERMOST, "0")
-    return F.ltrim(body).startswith("{") & (s == "0")
+    deeper = F.aggregate(F.sequence(F.lit(1), F.greatest(_open_brackets(s), F.lit(1))), s,
+                         lambda acc, _i: F.regexp_replace(acc, INNERMOST, "0"))
+    folded = F.when(_open_brackets(s) > 0, deeper).otherwise(s)
+    return body.rlike("^" + JSON_SPACE + "*\\{") & (folded == "0")
 
 
 def parsed_lines(staged: DataFrame) -> DataFrame:

@@ -44,6 +44,9 @@ EDGE_LINES = [
     '{"mdr_report_key":"2"', '  {"mdr_report_key":"3"}  ', '{"mdr_report_key":123}',
     '{"mdr_report_key":null}', '{"s":"brace } and \\" quote {"}', '{"s":"x"} // note',
     '{"deep":{"a":{"b":{"c":{"d":[1,[2,[3]]]}}}}}', '{"mdr_report_key":"4","text":"caf\\u00e9 \\n"}',
+    "\u00a0\u00a0", "\u2028", '\u00a0{"a":1}', '\t\r\n{"a":1}', '{"a":1}\x0c', '{"a":1}\t\n',
+    '{"x":' + "[" * 20 + "1" + "]" * 20 + "}", '{"x":' + "[" * 20 + "1" + "]" * 20 + "} []",
+    '{"x":' + "[" * 20 + "1" + "]" * 19 + "}",
 ]
 
 
