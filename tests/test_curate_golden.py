@@ -139,3 +139,19 @@ def test_report_count_sums_to_fact_rows(spark, sf001):
     c = curated(spark, sf001)
     total = sum(r["report_count"] for r in metrics.report_metrics(c.star, by=("event_type",)).collect())
     assert total == c.facts.where("mdr_report_key IS NOT NULL").count()
+
+
+def test_metrics_where_filter(spark, sf001):
+    from pyspark.sql import functions as F
+    from postmarket.jobs.common import curated
+    c = curated(spark, sf001)
+    filtered = metrics.metrics(c.star, None, ["report_count"], by=["event_type"],
+                               where=F.col("report_year") >= 2020).collect()
+    expected = c.star.where((F.col("report_year") >= 2020) & F.col("mdr_report_key").isNotNull()).count()
+    assert sum(r["report_count"] for r in filtered) == expected
+
+
+def test_job_runner_lists_every_job():
+    from postmarket.__main__ import jobs
+    names = set(jobs())
+    assert {"fact_adverse_event", "search_narratives", "land_raw", "enrich_overwrite"} <= names
