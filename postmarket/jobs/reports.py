@@ -232,7 +232,3 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        read_table(spark, tables_dir, "load_ledger"),
                                        manifest_totals(read_table(spark, tables_dir, "manifest_entries")))
 
-
-def quality_monitor_rows(spark: SparkSession, tables_dir: str, measured_at: dt.datetime) -> DataFrame:
-    return quality.quality_metrics(curated(spark, tables_dir).facts, measured_at)
-

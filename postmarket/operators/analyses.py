@@ -29,11 +29,6 @@ def leading_product_code(star: DataFrame) -> DataFrame:
     return leading_value(star, "product_code")
 
 
-def most_deaths_product_code(star: DataFrame) -> DataFrame:
-    """The non-null product code with the greatest death count, ties to the smallest code."""
-    return leading_value(star, "product_code", (F.col("event_type") == "Death").cast("long"))
-
-
 def _for_code(star: DataFrame, code: DataFrame) -> DataFrame:
     return star.join(F.broadcast(code), "product_code", "left_semi")
 

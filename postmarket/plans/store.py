@@ -82,13 +82,6 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, replaced:
             empty.write.mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={value}")
 
 
-def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 class VersionedTable:
     """A small table kept as numbered versions ``<root>/v<n>``; the newest committed one is current.
 
