@@ -18,6 +18,20 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for a large cluster: many shuffle partitions that adaptive execution coalesces,
+# partitions sized to fit executor memory, skewed partitions split. Tune the numbers to
+# the cluster; the plans assume adaptive execution is on.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "postmarket",
                   extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with the settings above, for local runs and tests."""
