@@ -10,6 +10,13 @@ whole query. Results are counts of reports: they cannot show incidence or cause
 are not meant for patient-care decisions.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to executors whole, so a cluster needs no copy of it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NOTICE = (
     "Counts of adverse-event reports cannot show rates, incidence or cause; "
     "reports may be incomplete, duplicated or unverified. Not for patient-care decisions."
