@@ -9,6 +9,7 @@ only the documents that it wants; any zstandard tool can still read the file as
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
@@ -30,33 +31,59 @@ from postmarket.session import new_workspace
 DOCUMENTS_MAGIC, SEEK_MAGIC, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
 #: Words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
+#: Text whose new words are encoded together.
+TEXTS_BYTES = 1 << 20
 FILES = "file string, part int, first_doc long, documents long, tokens long"
 
 
 class WordEncoder:
     """Encodes texts as the tokenizer does, but each distinct word only once.
 
-    For tokenizers that drop white space and never join words across it.
+    For tokenizers that ignore case, drop white space and part letters from punctuation.
     """
 
     def __init__(self, definition: str, end_id: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = struct.pack("<I", end_id)
         self.known: dict[bytes, bytes] = {}
+        self.pieces = self.tokenizer.model.tokenize
+        self.marks = dict(zip(b".,", self._whole([b".", b","])))
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text as bytes, the end id last."""
-        for text in texts:
-            words = text.split()
-            new = [w for w in set(words) if w not in self.known]
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-            yield b"".join(map(self.known.__getitem__, words)) + self.end
+        """The ids of each text as bytes, the end id last. Texts are taken together to about ``TEXTS_BYTES``."""
+        at = 0
+        while at < len(texts):
+            split, size = [], 0
+            while at < len(texts) and size < TEXTS_BYTES:
+                split.append(texts[at].split())
+                size += len(texts[at])
+                at += 1
+            self._learn(set().union(*split))
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words)) + self.end
+
+    def _learn(self, words: set[bytes]) -> None:
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known.clear()
+            new = list(words)
+        other = []
+        for word in new:
+            letters = word[:-1] if word[-1] in self.marks else word
+            if letters.isalpha():  # A-Z and a-z only: the tokenizer's model takes these as they are, in lower case
+                ids = [t.id for t in self.pieces(letters.lower().decode())]
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids) + (self.marks[word[-1]] if letters is not word else b"")
+            else:
+                other.append(word)
+        for i in range(0, len(other), 10_000):
+            self.known.update(zip(other[i:i + 10_000], self._whole(other[i:i + 10_000])))
+
+    def _whole(self, words: list[bytes]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for e in encoded for ids in (e.ids,)]
 
 
 class TokenFileWriter:
