@@ -45,11 +45,13 @@ class WordEncoder:
 
     def __init__(self, definition: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = struct.pack("<I", end_id)
         self.known: dict[bytes, bytes] = {}
         self.pieces = self.tokenizer.model.tokenize
+        self.normal = self.tokenizer.normalizer.normalize_str
+        self.spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.marks = dict(zip(b".,", self._whole([b".", b","])))
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
@@ -73,14 +75,20 @@ class WordEncoder:
         other = []
         for word in new:
             letters = word[:-1] if word[-1] in self.marks else word
-            if letters.isalpha():  # A-Z and a-z only: the tokenizer's model takes these as they are, in lower case
-                ids = [t.id for t in self.pieces(letters.lower().decode())]
+            plain = letters.lower().decode() if letters.isalpha() else self._spelled(letters)
+            if plain:
+                ids = [t.id for t in self.pieces(plain)]
                 self.known[word] = struct.pack(f"<{len(ids)}I", *ids) + (self.marks[word[-1]] if letters is not word else b"")
             else:
                 other.append(word)
         for i in range(0, len(other), 10_000):
             self.known.update(zip(other[i:i + 10_000], self._whole(other[i:i + 10_000])))
 
+    def _spelled(self, letters: bytes) -> str | None:
+        """A word of letters beyond A-Z in the alphabet of the tokenizer's model; None for other words."""
+        text = self.normal(letters.decode("utf-8", "replace"))
+        return self.spell(text)[0][0] if text.isalpha() else None
+
     def _whole(self, words: list[bytes]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for e in encoded for ids in (e.ids,)]
