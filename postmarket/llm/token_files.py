@@ -9,6 +9,7 @@ only the documents that it wants; any zstandard tool can still read the file as
 
 from __future__ import annotations
 
+import gc
 import os
 import struct
 import uuid
@@ -33,7 +34,7 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
 #: Words whose ids a task remembers before it starts anew.
 REMEMBERED_WORDS = 250_000
 #: Text whose new words are encoded together.
-TEXTS_BYTES = 1 << 20
+TEXTS_BYTES = 1 << 22
 FILES = "file string, part int, first_doc long, documents long, tokens long"
 
 
@@ -63,7 +64,11 @@ class WordEncoder:
                 split.append(texts[at].split())
                 size += len(texts[at])
                 at += 1
-            self._learn(set().union(*split))
+            gc.disable()  # the many small objects hold no cycles, but would set it off again and again
+            try:
+                self._learn(set().union(*split))
+            finally:
+                gc.enable()
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words)) + self.end
 
