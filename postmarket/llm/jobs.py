@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from postmarket.llm import chat, decontamination, html_text, language_id, mixing, simhash, token_files, toxicity, url_trust, vector_links
+from postmarket.llm import decontamination, html_text, language_id, mixing, simhash, token_files, toxicity, url_trust, vector_links
 from postmarket.sources.tables import table_path
 
 URL_RULES = [
