@@ -16,8 +16,8 @@ from postmarket.jobs.common import curated
 from postmarket.operators import quality
 from postmarket.plans import ingest
 from postmarket.plans.refresh import CuratedStore
-from postmarket.plans.store import AppendTable, VersionedTable
-from postmarket.schemas import LEDGER_VIEW, LOAD_LEDGER
+from postmarket.plans.store import AppendTable, VersionedTable, replace_partitions
+from postmarket.schemas import LEDGER_VIEW, LOAD_LEDGER, RAW_STORE
 from postmarket.session import checkpoint_root, new_workspace
 from postmarket.sources import archives, manifest
 from postmarket.sources.tables import read_table
@@ -76,18 +76,21 @@ def land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = ingest.landed_rows(lines, outcomes, export_date, now)
     landed.hint("rebalance", "_partition").write.partitionBy("_partition").parquet(f"{root}/landed")
     ingest.quarantined_lines(lines, outcomes, now).write.parquet(f"{root}/quarantine")
-    out = spark.read.parquet(f"{root}/landed")
+    out = spark.read.schema(RAW_STORE).parquet(f"{root}/landed")
     return out.select("mdr_report_key", "_partition", "_src_file", F.col("_line_no").alias("line_no"),
                       "_export_date")
 
 
 def upsert_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger after recording the outcome of every fetched file (a new ledger version)."""
+    """The ledger after recording the outcome of every fetched file: publishes the landing ones, then writes a ledger version."""
     checkpoint_root(spark)
-    outcomes, _, export_date = staged_file_outcomes(spark, tables_dir)
-    ledger = read_table(spark, tables_dir, "load_ledger")
-    table = VersionedTable(spark, new_workspace(spark, "load-control"), LOAD_LEDGER)
-    table.write(ingest.ledger_after(ledger, outcomes, export_date, dt.datetime.now()))
+    outcomes, lines, export_date = staged_file_outcomes(spark, tables_dir)
+    outcomes, now = outcomes.checkpoint(), dt.datetime.now()
+    paths = ingest.IngestPaths.under(new_workspace(spark, "recorded-load"))
+    loaded = [r[0] for r in outcomes.where(F.col("status") == "LOADED").select("partition").collect()]
+    replace_partitions(spark, ingest.landed_rows(lines, outcomes, export_date, now), paths.store, loaded)
+    table = VersionedTable(spark, paths.ledger, LOAD_LEDGER)
+    table.write(ingest.ledger_after(read_table(spark, tables_dir, "load_ledger"), outcomes, export_date, now))
     return table.read().select(*LEDGER_VIEW)
 
 

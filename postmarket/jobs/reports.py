@@ -232,3 +232,21 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        read_table(spark, tables_dir, "load_ledger"),
                                        manifest_totals(read_table(spark, tables_dir, "manifest_entries")))
 
+
+def problem_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = curated(spark, tables_dir)
+    return analyses.problem_trend(c.problems, c.star)
+
+
+def brand_problem_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = curated(spark, tables_dir)
+    return analyses.brand_problem_matrix(c.problems, c.star)
+
+
+def manufacturer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = curated(spark, tables_dir)
+    return analyses.manufacturer_name_variants(c.facts, c.devices)
+
+
+def labelled_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.labelled_agreement(read_table(spark, tables_dir, "narrative_labels"))

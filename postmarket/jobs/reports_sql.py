@@ -297,3 +297,47 @@ SELECT (SELECT count(*) FROM device_reports) AS raw_rows,
   (SELECT max(t) FROM (SELECT CAST(sum(coalesce(records, 0)) AS BIGINT) AS t FROM manifest_entries
                        GROUP BY export_date)) AS manifest_total
 """
+
+PROBLEM_TREND_SQL = over_curated("""
+SELECT p.device_problem, CAST(date_trunc('quarter', s.date_received) AS DATE) AS period_start,
+  count(DISTINCT p.mdr_report_key) AS affected_report_count
+FROM prob p JOIN star s ON p.mdr_report_key = s.mdr_report_key
+WHERE s.product_code = (SELECT product_code FROM leading_code) AND s.date_received IS NOT NULL AND p.device_problem IS NOT NULL
+GROUP BY 1, 2
+""")
+
+BRAND_PROBLEM_MATRIX_SQL = over_curated("""
+SELECT s.brand_name, p.device_problem, count(DISTINCT p.mdr_report_key) AS affected_report_count
+FROM prob p JOIN star s ON p.mdr_report_key = s.mdr_report_key
+WHERE s.product_code = (SELECT product_code FROM leading_code) AND p.device_problem IS NOT NULL
+GROUP BY 1, 2
+""")
+
+MANUFACTURER_NAME_VARIANTS_SQL = over_curated("""
+, names AS (
+  SELECT 'report' AS source, manufacturer_name, mdr_report_key FROM fact
+  UNION ALL SELECT 'device', device_manufacturer_name, mdr_report_key FROM dev),
+firms AS (SELECT *, lower(rtrim(manufacturer_name, ' ')) AS firm_name FROM names WHERE manufacturer_name IS NOT NULL),
+several AS (
+  SELECT source, firm_name, count(DISTINCT mdr_report_key) AS firm_report_count FROM firms
+  GROUP BY 1, 2 HAVING count(DISTINCT manufacturer_name) > 1)
+SELECT f.source, f.firm_name, f.manufacturer_name, count(DISTINCT f.mdr_report_key) AS report_count, s.firm_report_count
+FROM firms f JOIN several s ON f.source = s.source AND f.firm_name = s.firm_name GROUP BY 1, 2, 3, 5
+""")
+
+LABELLED_AGREEMENT_SQL = """
+WITH labels AS (SELECT DISTINCT * FROM narrative_labels),
+judged AS (
+  SELECT *, max(labeled_at) OVER (PARTITION BY mdr_text_key) AS newest,
+    first_value(failure_mode) OVER (PARTITION BY mdr_text_key ORDER BY labeled_at DESC, failure_mode) AS last_mode,
+    first_value(severity_bucket) OVER (PARTITION BY mdr_text_key ORDER BY labeled_at DESC, severity_bucket) AS last_severity
+  FROM labels)
+SELECT labeled_by, count(*) AS label_count,
+  count(*) FILTER (failure_mode = last_mode) AS failure_mode_agreed,
+  count(*) FILTER (severity_bucket = last_severity) AS severity_agreed,
+  count(*) FILTER (failure_mode = last_mode) / count(*) AS failure_mode_agreement,
+  count(*) FILTER (severity_bucket = last_severity) / count(*) AS severity_agreement,
+  count(*) FILTER (labeled_at < newest) AS superseded_count,
+  count(*) FILTER (labeled_at < newest AND failure_mode = last_mode) AS superseded_agreed
+FROM judged GROUP BY 1
+"""

@@ -1,7 +1,7 @@
 """Expected-result SQL (DuckDB dialect) for the search jobs in ``postmarket.jobs.search``.
 
-The keyword statements state the same BM25 ranking (k1 = 1.2, b = 0.75, scores rounded
-to 6 decimals, ties by segment key) and the embedding statements the same cosine
+The keyword statements state the same ranking (matched terms first, then BM25 with k1 = 1.2
+and b = 0.75, scores rounded to 6 decimals, ties by segment key) and the embedding statements the same cosine
 ranking, so they check the Spark plans end to end.
 """
 
@@ -19,12 +19,13 @@ dfs AS (SELECT term, count(*) AS df FROM post GROUP BY 1),
 qterms AS (SELECT DISTINCT query_id, term FROM (
   SELECT query_id, unnest({TERMS.format(x='query_text')}) AS term FROM search_requests)),
 kw_scores AS (
-  SELECT q.query_id, p.mdr_text_key,
-    round(sum(ln(1 + (s.n - d.df + 0.5) / (d.df + 0.5)) * p.tf * 2.2
-              / (p.tf + 1.2 * (1 - 0.75 + 0.75 * l.dl / s.avgdl))), 6) AS score
+  SELECT query_id, mdr_text_key, round(matched + bm25 / (1 + bm25), 6) AS score FROM (
+  SELECT q.query_id, p.mdr_text_key, count(*) AS matched,
+    sum(ln(1 + (s.n - d.df + 0.5) / (d.df + 0.5)) * p.tf * 2.2
+              / (p.tf + 1.2 * (1 - 0.75 + 0.75 * l.dl / s.avgdl))) AS bm25
   FROM qterms q JOIN post p ON q.term = p.term JOIN dfs d ON d.term = p.term
   JOIN lens l ON l.mdr_text_key = p.mdr_text_key CROSS JOIN stats s
-  GROUP BY 1, 2),
+  GROUP BY 1, 2)),
 attrs AS (SELECT DISTINCT mdr_text_key, product_code, event_type FROM corpus),
 kw_ranked AS (
   SELECT sc.query_id, sc.mdr_text_key, sc.score, r.k,
@@ -35,10 +36,10 @@ kw_ranked AS (
                 AND (r.event_type IS NULL OR a.event_type = r.event_type))),
 sem_scores AS (
   SELECT r.query_id, r.k, v.mdr_text_key,
-    round(list_dot_product(CAST(v.embedding AS DOUBLE[]), CAST(r.query_embedding AS DOUBLE[]))
+    list_dot_product(CAST(v.embedding AS DOUBLE[]), CAST(r.query_embedding AS DOUBLE[]))
           / (sqrt(list_dot_product(CAST(v.embedding AS DOUBLE[]), CAST(v.embedding AS DOUBLE[])))
-             * sqrt(list_dot_product(CAST(r.query_embedding AS DOUBLE[]), CAST(r.query_embedding AS DOUBLE[])))),
-          6) AS score
+             * sqrt(list_dot_product(CAST(r.query_embedding AS DOUBLE[]), CAST(r.query_embedding AS DOUBLE[]))))
+          AS score
   FROM search_requests r JOIN segment_vectors v ON TRUE
   WHERE EXISTS (SELECT 1 FROM attrs a WHERE a.mdr_text_key = v.mdr_text_key
                 AND (r.product_code IS NULL OR a.product_code = r.product_code)

@@ -84,6 +84,45 @@ def top_problems(problem_star: DataFrame, k: int = 10, where=None) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "device_problem", "affected_report_count")
 
 
+def _affected(problems: DataFrame, reports: DataFrame, by: str) -> DataFrame:
+    """Distinct reports citing each device problem, for each value of a report attribute.
+
+    Reports and problems are reduced to distinct pairs first, so repeated rows and versions add nothing.
+    """
+    cited = problems.where(F.col("device_problem").isNotNull()).select("mdr_report_key", "device_problem").distinct()
+    return (cited.join(reports.select("mdr_report_key", by).distinct(), "mdr_report_key")
+            .groupBy(by, "device_problem").agg(F.count(F.lit(1)).alias("affected_report_count")))
+
+
+def problem_trend(problems: DataFrame, star: DataFrame, grain: str = "quarter", code: DataFrame | None = None) -> DataFrame:
+    """Reports affected by each device problem per period, for one product code."""
+    reports = _for_code(star, leading_product_code(star) if code is None else code).where(F.col("date_received").isNotNull())
+    reports = reports.select("mdr_report_key", _period(F.col("date_received"), grain).alias("period_start"))
+    return _affected(problems, reports, "period_start").select("device_problem", "period_start", "affected_report_count")
+
+
+def brand_problem_matrix(problems: DataFrame, star: DataFrame, code: DataFrame | None = None) -> DataFrame:
+    """Reports affected by each device problem per brand, for one product code."""
+    return _affected(problems, _for_code(star, leading_product_code(star) if code is None else code), "brand_name")
+
+
+def manufacturer_name_variants(facts: DataFrame, devices: DataFrame) -> DataFrame:
+    """Spellings of a manufacturer that differ only by case or trailing blanks, with their reports.
+
+    Names on reports and on devices are kept apart.
+    """
+    names = (facts.select(F.lit("report").alias("source"), "manufacturer_name", "mdr_report_key")
+             .union(devices.select(F.lit("device"), "device_manufacturer_name", "mdr_report_key"))
+             .where(F.col("manufacturer_name").isNotNull()).distinct()
+             .withColumn("firm_name", F.lower(F.regexp_replace("manufacturer_name", " +$", ""))))
+    firms = (names.groupBy("source", "firm_name").agg(
+        F.count_distinct("mdr_report_key").alias("firm_report_count"), F.count_distinct("manufacturer_name").alias("_spellings"))
+        .where(F.col("_spellings") > 1))
+    spellings = names.groupBy("source", "firm_name", "manufacturer_name").agg(F.count("mdr_report_key").alias("report_count"))
+    return spellings.join(firms, ["source", "firm_name"]).select(
+        "source", "firm_name", "manufacturer_name", "report_count", "firm_report_count")
+
+
 def outcome_values(outcome_codes):
     """String elements of an outcome JSON array; nested arrays contribute their elements."""
     outer = F.from_json(outcome_codes, "array<string>")

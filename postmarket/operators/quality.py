@@ -99,3 +99,25 @@ def quality_metrics(facts: DataFrame, measured_at: dt.datetime) -> DataFrame:
                              "null_count_date_received"], "metric_name", "value")
     return long.select("metric_name", F.col("value").cast("bigint").alias("value"),
                        F.lit(measured_at).cast("timestamp").alias("measured_at"))
+
+
+def labelled_agreement(labels: DataFrame) -> DataFrame:
+    """Per reviewer, the share of labels equal to the latest label of the same segment.
+
+    Labels given before a segment's latest are also counted apart: a segment's only label always agrees.
+    """
+    labels = labels.distinct()
+    newest = labels.groupBy("mdr_text_key").agg(
+        F.max("labeled_at").alias("_at"),
+        F.min_by("failure_mode", F.struct(-F.unix_micros(F.col("labeled_at").cast("timestamp")), "failure_mode")).alias("_mode"),
+        F.min_by("severity_bucket", F.struct(-F.unix_micros(F.col("labeled_at").cast("timestamp")), "severity_bucket")).alias("_severity"))
+    judged = labels.join(newest, "mdr_text_key")
+    same, superseded = F.col("failure_mode") == F.col("_mode"), F.col("labeled_at") < F.col("_at")
+    out = judged.groupBy("labeled_by").agg(
+        F.count(F.lit(1)).alias("label_count"), F.count_if(same).alias("failure_mode_agreed"),
+        F.count_if(F.col("severity_bucket") == F.col("_severity")).alias("severity_agreed"),
+        F.count_if(superseded).alias("superseded_count"), F.count_if(superseded & same).alias("superseded_agreed"))
+    return out.select("labeled_by", "label_count", "failure_mode_agreed", "severity_agreed",
+                      (F.col("failure_mode_agreed") / F.col("label_count")).alias("failure_mode_agreement"),
+                      (F.col("severity_agreed") / F.col("label_count")).alias("severity_agreement"),
+                      "superseded_count", "superseded_agreed")

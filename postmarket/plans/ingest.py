@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postmarket.plans.refresh import CuratedStore
 from postmarket.plans.store import AppendTable, VersionedTable, replace_partitions
-from postmarket.schemas import LOAD_LEDGER, LEDGER_VIEW, REPORT
+from postmarket.schemas import DEVICE_REPORTS, LEDGER_VIEW, LOAD_LEDGER, RAW_STORE, REPORT
 from postmarket.session import checkpoint_root
 from postmarket.sources.archives import parsed_lines
 from postmarket.sources.manifest import SCOPES, manifest_document, manifest_scan, manifest_totals, scope_filter
@@ -189,6 +190,12 @@ def history_row(entries: DataFrame, export_date: str, captured_at) -> DataFrame:
         "total_records", "partition_count", "raw_manifest")
 
 
+def record_manifest(history: AppendTable, entries: DataFrame, export_date: str, captured_at) -> None:
+    """Append the manifest's history row unless an earlier, perhaps stopped, run did."""
+    row = history_row(entries, export_date, captured_at)
+    history.append(row.join(history.read().select("endpoint_export_dt"), "endpoint_export_dt", "left_anti"))
+
+
 @dataclass
 class IngestPaths:
     """Where a load run reads and writes: the raw store and its control tables."""
@@ -196,12 +203,18 @@ class IngestPaths:
     ledger: str
     history: str
     quarantine: str
+    curated: str
 
     @classmethod
     def under(cls, root: str) -> "IngestPaths":
         root = root.rstrip("/")
         return cls(f"{root}/raw_device_event", f"{root}/load_control", f"{root}/manifest_history",
-                   f"{root}/quarantine")
+                   f"{root}/quarantine", f"{root}/curated")
+
+
+def read_raw(spark: SparkSession, store: str) -> DataFrame:
+    """The reports of a raw store, without landing payloads."""
+    return spark.read.schema(RAW_STORE).parquet(store).select(*[f.name for f in DEVICE_REPORTS.fields])
 
 
 @dataclass
@@ -216,9 +229,10 @@ class IngestResult:
 def run_ingest(spark: SparkSession, paths: IngestPaths, entries: DataFrame, staged: DataFrame,
                ledger: DataFrame | None = None, mode: str = "BACKFILL", scope: str = "full",
                pattern: str | None = None, max_partitions: int = 0, detect: str = "export",
-               now: dt.datetime | None = None) -> IngestResult:
+               now: dt.datetime | None = None, record: bool = True) -> IngestResult:
     """One load run (see the module text). ``ledger`` is the current ledger when the
-    ledger folder holds no version yet."""
+    ledger folder holds no version yet. Without ``record`` the manifest history is left to
+    the caller. A sync also refreshes the curated tables of the partitions it publishes."""
     validate_run(mode, scope, max_partitions, detect)
     checkpoint_root(spark)
     now = now or dt.datetime.now()
@@ -227,7 +241,7 @@ def run_ingest(spark: SparkSession, paths: IngestPaths, entries: DataFrame, stag
 
     newest = entries.agg(F.max("export_date")).first()[0]
     history = AppendTable(spark, paths.history, HISTORY_SCHEMA)
-    if newest is not None:
+    if newest is not None and record:
         history.append(history_row(entries, newest, now))
 
     files = manifest_scan(entries)
@@ -253,6 +267,9 @@ def run_ingest(spark: SparkSession, paths: IngestPaths, entries: DataFrame, stag
     with_rows = [r[0] for r in loaded if r[1] > 0]
     if published:
         replace_partitions(spark, landed, paths.store, published, present=with_rows)
+    if published and mode == "SYNC":
+        # Before the ledger: a run stopped in between is done again from the same ledger.
+        CuratedStore(spark, paths.curated).refresh(read_raw(spark, paths.store))
 
     new_ledger = ledger_after(current, outcomes, export_date, now)
     ledger_table.write(new_ledger)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from postmarket.operators import curate
 from postmarket.plans.store import VersionedTable, path_exists, replace_partitions, write_partitioned
+from postmarket.schemas import DEVICE_REPORTS
 
 CURATED_TABLES = {
     "fact_adverse_event": curate.fact_adverse_event,
@@ -52,7 +53,8 @@ class CuratedStore:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        none = self.spark.createDataFrame([], DEVICE_REPORTS)
+        return self.spark.read.schema(CURATED_TABLES[name](none).schema).parquet(self.path(name))
 
     def changed_partitions(self, raw: DataFrame, full: bool = False) -> tuple[list[str], list[str], DataFrame]:
         """(partitions to recompute, partitions to clear, current versions)."""
@@ -70,18 +72,16 @@ class CuratedStore:
     def refresh(self, raw: DataFrame, full: bool = False) -> DataFrame:
         """Brings the tables in line with ``raw``; returns (table_name, rows)."""
         recompute, gone, current = self.changed_partitions(raw, full)
-        first = not all(path_exists(self.spark, self.path(n)) for n in CURATED_TABLES)
         part = raw.where(F.col("_partition").isin(recompute)) if recompute else raw.limit(0)
         for name, build in CURATED_TABLES.items():
             out = build(part)
-            if first or full:
-                write_partitioned(out, self.path(name))
-                # A full rebuild also clears partitions that no longer exist.
-                stale = sorted(set(gone))
-                if stale and not first:
-                    replace_partitions(self.spark, out.limit(0), self.path(name), stale)
-            else:
-                replace_partitions(self.spark, out, self.path(name), recompute + gone)
+            if not path_exists(self.spark, self.path(name)):
+                write_partitioned(build(raw), self.path(name))
+                continue
+            stale = set(gone)
+            if full:  # also what an earlier state no longer names
+                stale |= {r[0] for r in self.read(name).select("_partition").distinct().collect()} - set(recompute)
+            replace_partitions(self.spark, out, self.path(name), recompute + sorted(stale))
         self.state.write(current)
         return self.row_counts()
 

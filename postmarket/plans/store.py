@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PARTITION_COLUMN = "_partition"
-_SAFE_VALUE = re.compile(r"^[A-Za-z0-9._-]+$")
 
 
-def _check_value(value: str) -> str:
-    if not _SAFE_VALUE.match(value or ""):
-        raise ValueError(f"partition value not usable as a folder name: {value!r}")
-    return value
+def _partition_folder(spark: SparkSession, value: str) -> str:
+    """The folder of a partition, with unusual characters escaped as Spark's writer does."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(
+        PARTITION_COLUMN, value)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -31,8 +30,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def list_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers present under ``root`` (folders named ``v<n>`` with a commit marker)."""
+def list_versions(spark: SparkSession, root: str, committed: bool = True) -> list[int]:
+    """Version numbers under ``root`` (folders named ``v<n>``): those with a commit marker, or all."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -42,7 +41,7 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if st.isDirectory() and re.fullmatch(r"v[0-9]+", name):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 out.append(int(name[1:]))
     return sorted(out)
 
@@ -69,7 +68,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, replaced:
     ``present``, when the caller knows it, names the partitions that have rows and saves
     a pass over ``df``.
     """
-    replaced = sorted({_check_value(p) for p in replaced})
+    replaced = sorted(set(replaced))
     df = df.where(F.col(PARTITION_COLUMN).isin(replaced)) if replaced else df.limit(0)
     if present is None:
         present = {r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()}
@@ -78,8 +77,9 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, replaced:
         write_partitioned(df, path)
     empty = df.drop(PARTITION_COLUMN).limit(0)
     for value in sorted(set(replaced) - present):
-        if path_exists(spark, f"{path}/{PARTITION_COLUMN}={value}"):
-            empty.write.mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={value}")
+        folder = f"{path}/{_partition_folder(spark, value)}"
+        if path_exists(spark, folder):
+            empty.write.mode("overwrite").parquet(folder)
 
 
 class VersionedTable:
@@ -105,8 +105,11 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v{v}")
 
     def write(self, df: DataFrame) -> int:
-        """Writes ``df`` as the next version (one file: control tables are small)."""
-        v = (self.current_version() or 0) + 1
+        """Writes ``df`` as the next version (one file: control tables are small).
+
+        Its number is past every version started so far, finished or not.
+        """
+        v = max(list_versions(self.spark, self.root, committed=False), default=0) + 1
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
           .coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/v{v}")
         return v

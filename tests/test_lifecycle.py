@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from fixtures import report, reports_df
 from postmarket.operators import quality
 from postmarket.plans import ingest
+from postmarket.plans.ingest import read_raw as read_store
 from postmarket.plans.refresh import CuratedStore
 from postmarket.plans.store import VersionedTable, write_partitioned
 from postmarket.schemas import LOAD_LEDGER, MANIFEST_ENTRIES, RAW_STORE, STAGED_RECORDS
 from postmarket.sources.manifest import manifest_scan, scope_filter
-from postmarket.streaming.sync import read_store
 
 BASE = "https://example.invalid/device/event"
 
