@@ -56,3 +56,18 @@ SELECT count(*) AS rows, count(DISTINCT mdr_text_key) AS distinct_segments,
   count(DISTINCT mdr_report_key) AS distinct_reports
 FROM sample
 """)
+
+FAILURE_MODES_BY_PRODUCT_SQL = over_curated(_DESCRIPTIONS + f"""
+, judged AS (SELECT mdr_text_key, {_failure_mode_case()} AS failure_mode FROM descs),
+reviewed AS (
+  SELECT mdr_text_key, failure_mode FROM narrative_labels
+  QUALIFY row_number() OVER (PARTITION BY mdr_text_key ORDER BY labeled_at DESC, failure_mode) = 1),
+segments AS (
+  SELECT DISTINCT e.product_code, j.mdr_text_key, j.failure_mode, r.failure_mode AS reviewed
+  FROM enriched e JOIN judged j ON e.mdr_text_key = j.mdr_text_key LEFT JOIN reviewed r ON r.mdr_text_key = j.mdr_text_key
+  WHERE e.product_code IS NOT NULL AND e.text_type_code = 'Description of Event or Problem'),
+modes AS (SELECT unnest({[*FAILURE_MODE_PHRASES, FAILURE_MODE_FALLBACK]}) AS failure_mode)
+SELECT s.product_code, m.failure_mode, count(*) AS code_segments, count(*) FILTER (s.failure_mode = m.failure_mode) AS segment_count,
+  count(*) FILTER (s.reviewed = m.failure_mode) AS reviewed_count
+FROM segments s, modes m GROUP BY 1, 2
+""")

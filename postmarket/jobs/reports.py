@@ -11,8 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from postmarket.jobs.common import curated
-from postmarket.operators import analyses, metrics, profile, quality
+from postmarket.operators import analyses, metrics, profile, quality, signals, versions
 from postmarket.operators.curate import FACT_COLUMNS
+from postmarket.plans.refresh import CuratedStore
+from postmarket.session import checkpoint_root, new_workspace
 from postmarket.sources.tables import read_table
 
 AS_OF = dt.date(2026, 12, 6)
@@ -250,3 +252,33 @@ def manufacturer_name_variants(spark: SparkSession, tables_dir: str) -> DataFram
 
 def labelled_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.labelled_agreement(read_table(spark, tables_dir, "narrative_labels"))
+
+
+def problem_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = curated(spark, tables_dir)
+    return analyses.problem_spikes(c.problems, c.facts, grain="quarter", lookback=4)
+
+
+def problem_reports_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = curated(spark, tables_dir)
+    return signals.problem_reports_by_dimension(c.problems, c.star)
+
+
+def hazard_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = curated(spark, tables_dir)
+    return signals.hazard_signals(c.problems, c.star)
+
+
+def device_safety_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = curated(spark, tables_dir)
+    return signals.device_safety_profiles(c.star, c.problems, c.patients, c.corpus)
+
+
+def current_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the current version of every report and its curated tables; returns the reports with their copies."""
+    checkpoint_root(spark)
+    root = new_workspace(spark, "current-reports")
+    versions.current_reports(read_table(spark, tables_dir, "device_reports")).write.parquet(f"{root}/reports")
+    current = spark.read.parquet(f"{root}/reports")
+    CuratedStore(spark, f"{root}/curated").refresh(current)
+    return versions.report_list(current)

@@ -341,3 +341,94 @@ SELECT labeled_by, count(*) AS label_count,
   count(*) FILTER (labeled_at < newest AND failure_mode = last_mode) AS superseded_agreed
 FROM judged GROUP BY 1
 """
+
+_CITED = """
+, cited AS (SELECT DISTINCT mdr_report_key, device_problem FROM prob WHERE mdr_report_key IS NOT NULL)
+"""
+
+PROBLEM_SPIKES_SQL = over_curated(_CITED + """
+, counts AS (
+  SELECT c.device_problem, CAST(date_trunc('quarter', s.date_received) AS DATE) AS period_start,
+    count(DISTINCT c.mdr_report_key) AS n
+  FROM cited c JOIN star s ON c.mdr_report_key = s.mdr_report_key WHERE s.date_received IS NOT NULL GROUP BY 1, 2),
+quarters AS (
+  SELECT device_problem, CAST(unnest(generate_series(min(period_start), max(period_start), INTERVAL 3 MONTH)) AS DATE) AS period_start
+  FROM counts GROUP BY 1),
+filled AS (SELECT q.*, coalesce(c.n, 0) AS n FROM quarters q LEFT JOIN counts c USING (device_problem, period_start)),
+before AS (
+  SELECT *, avg(n) OVER (PARTITION BY device_problem ORDER BY period_start ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS trailing_mean,
+    row_number() OVER (PARTITION BY device_problem ORDER BY period_start) AS place
+  FROM filled)
+SELECT device_problem, period_start, n AS affected_report_count, trailing_mean, n - trailing_mean AS rise,
+  row_number() OVER (PARTITION BY device_problem ORDER BY n - trailing_mean DESC, period_start) AS rank
+FROM before WHERE place > 4
+""")
+
+_DIMENSIONS = ["event_type", "report_year", "report_source_code", "reporter_occupation", "date_received", "brand_name",
+               "generic_name", "product_code", "device_class", "medical_specialty", "manufacturer_name", "patient_sex"]
+
+PROBLEM_REPORTS_BY_DIMENSION_SQL = over_curated(_CITED + "\nUNION ALL\n".join(
+    [f"SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS value, count(DISTINCT mdr_report_key) AS affected_report_count "
+     "FROM star WHERE mdr_report_key IN (SELECT mdr_report_key FROM cited) GROUP BY 2" for d in _DIMENSIONS]
+    + ["SELECT 'device_problem', device_problem, count(*) FROM cited GROUP BY 2"]))
+
+HAZARD_SIGNALS_SQL = over_curated(_CITED + """
+, coded AS (
+  SELECT DISTINCT c.*, s.product_code FROM cited c JOIN star s ON c.mdr_report_key = s.mdr_report_key
+  WHERE s.product_code IS NOT NULL),
+cells AS (SELECT product_code, device_problem, count(*) AS a FROM coded GROUP BY 1, 2),
+codes AS (SELECT product_code, count(DISTINCT mdr_report_key) AS n FROM coded GROUP BY 1),
+events AS (
+  SELECT c.product_code, c.device_problem, s.event_type, count(DISTINCT c.mdr_report_key) AS n
+  FROM coded c JOIN star s ON c.mdr_report_key = s.mdr_report_key GROUP BY 1, 2, 3),
+others AS (
+  SELECT x.product_code, x.device_problem, sum(y.a) AS a FROM cells x
+  JOIN cells y ON x.device_problem = y.device_problem AND x.product_code <> y.product_code GROUP BY 1, 2)
+SELECT x.product_code, x.device_problem, x.a AS affected_report_count,
+  CAST(coalesce((SELECT sum(n) FROM events e WHERE e.product_code = x.product_code AND e.device_problem = x.device_problem
+    AND event_type = 'Death'), 0) AS BIGINT) AS death_count,
+  CAST(coalesce((SELECT sum(n) FROM events e WHERE e.product_code = x.product_code AND e.device_problem = x.device_problem
+    AND event_type = 'Injury'), 0) AS BIGINT) AS injury_count,
+  CAST(coalesce((SELECT sum(n) FROM events e WHERE e.product_code = x.product_code AND e.device_problem = x.device_problem
+    AND event_type = 'Malfunction'), 0) AS BIGINT) AS malfunction_count,
+  (x.a / c.n) / (o.a / ((SELECT sum(n) FROM codes) - c.n)) AS reporting_ratio
+FROM cells x JOIN codes c ON x.product_code = c.product_code
+LEFT JOIN others o ON x.product_code = o.product_code AND x.device_problem = o.device_problem
+""")
+
+DEVICE_SAFETY_PROFILES_SQL = over_curated(_CITED + """
+, reports AS (SELECT DISTINCT product_code, mdr_report_key FROM star WHERE product_code IS NOT NULL AND mdr_report_key IS NOT NULL),
+listed AS (SELECT r.product_code, r.mdr_report_key, c.device_problem FROM reports r JOIN cited c ON r.mdr_report_key = c.mdr_report_key),
+top_problems AS (
+  SELECT product_code, device_problem, count(*) AS n,
+    row_number() OVER (PARTITION BY product_code ORDER BY count(*) DESC, device_problem) AS place FROM listed GROUP BY 1, 2),
+outer_values AS (SELECT mdr_report_key, unnest(from_json(outcome_codes, '["VARCHAR"]')) AS outcome FROM pat),
+found AS (
+  SELECT r.product_code, v.outcome, count(DISTINCT r.mdr_report_key) AS n
+  FROM reports r JOIN (
+    SELECT mdr_report_key, unnest(CASE WHEN outcome LIKE '[%]' AND json_valid(outcome) THEN from_json(outcome, '["VARCHAR"]')
+      ELSE [outcome] END) AS outcome FROM outer_values) v ON r.mdr_report_key = v.mdr_report_key
+  WHERE v.outcome IS NOT NULL GROUP BY 1, 2),
+top_outcomes AS (SELECT *, row_number() OVER (PARTITION BY product_code ORDER BY n DESC, outcome) AS place FROM found)
+SELECT s.product_code, count(s.mdr_report_key) AS report_count, count(*) FILTER (event_type = 'Death') AS death_count,
+  count(*) FILTER (event_type = 'Injury') AS injury_count, count(*) FILTER (event_type = 'Malfunction') AS malfunction_count,
+  min(date_received) AS first_received, max(date_received) AS last_received,
+  any_value(p.device_problem) AS top_problem, coalesce(any_value(p.n), 0) AS top_problem_reports,
+  any_value(o.outcome) AS top_outcome, coalesce(any_value(o.n), 0) AS top_outcome_reports,
+  (SELECT min(c.mdr_text_key) FROM corpus c JOIN listed l ON c.mdr_report_key = l.mdr_report_key
+   JOIN top_problems t ON t.product_code = l.product_code AND t.device_problem = l.device_problem AND t.place = 1
+   WHERE l.product_code = s.product_code) AS example_text_key
+FROM star s LEFT JOIN top_problems p ON p.product_code = s.product_code AND p.place = 1
+LEFT JOIN top_outcomes o ON o.product_code = s.product_code AND o.place = 1
+WHERE s.product_code IS NOT NULL GROUP BY s.product_code
+""")
+
+CURRENT_REPORTS_SQL = over_curated("""
+SELECT mdr_report_key, event_type, report_number, date_received, report_year, _partition, stored_rows, partition_count
+FROM (
+  SELECT f.*, row_number() OVER (PARTITION BY f.mdr_report_key ORDER BY starts_with(f._partition, 'all_other'), f._partition DESC,
+      event_type NULLS LAST, report_number NULLS LAST, date_received NULLS LAST) AS place, n.stored_rows, n.partition_count
+  FROM fact f JOIN (SELECT mdr_report_key, count(*) AS stored_rows, count(DISTINCT _partition) AS partition_count
+                    FROM fact GROUP BY 1) n ON f.mdr_report_key = n.mdr_report_key)
+WHERE place = 1
+""")

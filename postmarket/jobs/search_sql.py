@@ -74,6 +74,23 @@ SEARCH_NARRATIVES_SQL = _search("""
 SELECT query_id, CAST(rank AS INTEGER) AS rank, mdr_text_key, score FROM kw_ranked WHERE rank <= k
 """)
 
+_ATTRIBUTES = ["mdr_text_key", "mdr_report_key", "report_number", "text_type_code", "event_type", "product_code", "brand_name",
+               "medical_specialty", "device_class", "report_year", "redaction_flag", "citation_title", "source_url"]
+
+FACETED_SEARCH_SQL = _search(", matched AS (\n" + "\nUNION\n".join(
+    f"""SELECT sc.query_id, '{a}' AS attribute, CAST(c.{a} AS VARCHAR) AS value, sc.mdr_text_key, sc.score, r.k
+FROM kw_scores sc JOIN search_requests r ON r.query_id = sc.query_id JOIN corpus c ON c.mdr_text_key = sc.mdr_text_key
+WHERE (r.product_code IS NULL OR c.product_code = r.product_code) AND (r.event_type IS NULL OR c.event_type = r.event_type)
+  AND c.{a} IS NOT NULL""" for a in _ATTRIBUTES) + """),
+top_values AS (
+  SELECT query_id, attribute, value, count(*) AS match_count FROM matched GROUP BY 1, 2, 3
+  QUALIFY row_number() OVER (PARTITION BY query_id, attribute ORDER BY count(*) DESC, value) = 1)
+SELECT m.query_id, m.attribute, m.value, l.match_count,
+  CAST(row_number() OVER (PARTITION BY m.query_id, m.attribute ORDER BY m.score DESC, m.mdr_text_key) AS INTEGER) AS rank, m.mdr_text_key
+FROM matched m JOIN top_values l ON m.query_id = l.query_id AND m.attribute = l.attribute AND m.value = l.value
+QUALIFY rank <= m.k
+""")
+
 SEMANTIC_SEARCH_SQL = _search("SELECT query_id, rank, mdr_text_key, score FROM sem_hits")
 
 HYBRID_SEARCH_SQL = _search("""

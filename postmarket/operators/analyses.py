@@ -162,30 +162,43 @@ def peer_comparison(star: DataFrame, problem_star: DataFrame, code: DataFrame |
 
 def report_spikes(star: DataFrame, by: str = "product_code", grain: str = "quarter", lookback: int = 4
                   ) -> DataFrame:
+    """Periods ranked per group by the rise of their report count (see ``spikes``)."""
+    base = star.where(F.col(by).isNotNull() & F.col("date_received").isNotNull()
+                      & F.col("mdr_report_key").isNotNull())
+    counts = base.groupBy(by, _period(F.col("date_received"), grain).alias("period_start")).agg(
+        F.count(F.lit(1)).alias("report_count"))
+    return spikes(counts, by, "report_count", grain, lookback)
+
+
+def problem_spikes(problems: DataFrame, facts: DataFrame, grain: str = "quarter", lookback: int = 4) -> DataFrame:
+    """Periods ranked per device problem by the rise of the reports that cite it (see ``spikes``)."""
+    received = facts.where(F.col("date_received").isNotNull()).select(
+        "mdr_report_key", _period(F.col("date_received"), grain).alias("period_start"))
+    return spikes(_affected(problems, received, "period_start"), "device_problem", "affected_report_count", grain, lookback)
+
+
+def spikes(counts: DataFrame, by: str, measure: str, grain: str = "quarter", lookback: int = 4) -> DataFrame:
     """Periods ranked per group by their rise over the mean of the ``lookback`` previous periods.
 
-    Every period from a group's first to its last appears (empty ones count 0); periods
-    with fewer than ``lookback`` predecessors are not returned.
+    ``counts`` has one row per group and ``period_start``. Every period from a group's first
+    to its last appears (empty ones count 0); periods with fewer than ``lookback``
+    predecessors are not returned.
     """
     if lookback <= 0:
         raise ValueError("lookback must be positive")
-    base = star.where(F.col(by).isNotNull() & F.col("date_received").isNotNull()
-                      & F.col("mdr_report_key").isNotNull())
-    counts = base.groupBy(by, _period(F.col("date_received"), grain).alias("period_start")).agg(
-        F.count(F.lit(1)).alias("report_count"))
     step = F.expr(f"INTERVAL {GRAIN_MONTHS[grain]} MONTHS")
     spans = counts.groupBy(by).agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi"))
     calendar = spans.select(by, F.explode(F.sequence("lo", "hi", step)).alias("period_start"))
     filled = (calendar.join(counts, [by, "period_start"], "left")
-              .withColumn("report_count", F.coalesce("report_count", F.lit(0)).cast("bigint")))
+              .withColumn(measure, F.coalesce(measure, F.lit(0)).cast("bigint")))
     w = Window.partitionBy(by).orderBy("period_start")
     trailing = (filled
-                .withColumn("trailing_mean", F.avg("report_count").over(w.rowsBetween(-lookback, -1)))
+                .withColumn("trailing_mean", F.avg(measure).over(w.rowsBetween(-lookback, -1)))
                 .withColumn("_n", F.row_number().over(w) - 1)
                 .where(F.col("_n") >= lookback)
-                .withColumn("rise", F.col("report_count") - F.col("trailing_mean")))
+                .withColumn("rise", F.col(measure) - F.col("trailing_mean")))
     r = Window.partitionBy(by).orderBy(F.col("rise").desc(), F.col("period_start").asc())
-    return trailing.select(by, "period_start", "report_count", "trailing_mean", "rise",
+    return trailing.select(by, "period_start", measure, "trailing_mean", "rise",
                            F.row_number().over(r).alias("rank"))
 
 

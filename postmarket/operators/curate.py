@@ -246,14 +246,17 @@ def event_star(facts: DataFrame, primary: DataFrame, patients_primary: DataFrame
                     "manufacturer_name", "patient_sex"))
 
 
-def problem_star(problems: DataFrame, star: DataFrame) -> DataFrame:
-    """One row per listed problem with its report's dimensions (kept once when unmatched)."""
-    s = star.where(F.col("mdr_report_key").isNotNull()).select(
-        "mdr_report_key", "event_type", "report_year", "product_code", "brand_name",
-        "manufacturer_name", "patient_sex")
-    return (left_join_on_key(problems.select("mdr_report_key", "device_problem"), [s])
-            .select("mdr_report_key", "device_problem", "event_type", "report_year", "product_code",
-                    "brand_name", "manufacturer_name", "patient_sex"))
+PROBLEM_STAR_DIMENSIONS = ["event_type", "report_year", "product_code", "brand_name", "manufacturer_name", "patient_sex"]
+
+
+def problem_star(problems: DataFrame, star: DataFrame, dimensions: list[str] | None = None) -> DataFrame:
+    """One row per listed problem with its report's dimensions (kept once when unmatched).
+
+    ``dimensions`` may name any columns of the event star, for measures by those.
+    """
+    names = PROBLEM_STAR_DIMENSIONS if dimensions is None else dimensions
+    s = star.where(F.col("mdr_report_key").isNotNull()).select("mdr_report_key", *names)
+    return left_join_on_key(problems.select("mdr_report_key", "device_problem"), [s])
 
 
 class Curated:

@@ -40,7 +40,7 @@ def top_group_evidence(star: DataFrame, corpus: DataFrame, by: str = "product_co
                             F.lit(None).cast("string").alias("product_code"),
                             F.lit(None).cast("string").alias("event_type"), F.lit(k).alias("k"))
     scores = search.corpus_keyword_scores(corpus, question)
-    hits = search.search_narratives(scores, search.segment_attributes(in_group), question, depth=k)
+    hits = search.search_narratives(scores, search.segment_attributes(in_group, question), question, depth=k)
     titles = search.citation_rows(in_group).select("mdr_text_key", "citation_title")
     out = (hits.join(titles, "mdr_text_key", "left").withColumn("_one", F.lit(1))
            .join(F.broadcast(counts.withColumn("_one", F.lit(1))), "_one"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmarket.operators.curate import CORPUS_MIN_LENGTH
+
 
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Side-by-side join of two one-row aggregates (a broadcast equi-join on a constant)."""
@@ -121,3 +123,28 @@ def labelled_agreement(labels: DataFrame) -> DataFrame:
                       (F.col("failure_mode_agreed") / F.col("label_count")).alias("failure_mode_agreement"),
                       (F.col("severity_agreed") / F.col("label_count")).alias("severity_agreement"),
                       "superseded_count", "superseded_agreed")
+
+
+def verify_load(raw: DataFrame, narratives: DataFrame, facts: DataFrame, ledger: DataFrame, manifest_files: DataFrame) -> DataFrame:
+    """The checks a load must pass before its tables are used: what is there against what should be.
+
+    ``manifest_files`` lists the newest manifest's files with their declared counts. A failed
+    check is reported and undoes nothing.
+    """
+    def total(df: DataFrame, value: Column) -> Column:
+        return df.agg(F.coalesce(value, F.lit(0)).cast("bigint")).scalar()
+
+    rows = total(raw, F.count(F.lit(1)))
+    searchable = narratives.where(F.col("narrative_length") >= CORPUS_MIN_LENGTH)
+    none = F.lit(0).cast("bigint")
+    checks = {
+        "manifest_total": (rows, total(manifest_files, F.sum("records"))),
+        "ledger_total": (rows, total(ledger.where(F.col("status") == "LOADED"), F.sum("loaded_records"))),
+        "unloaded_partitions": (total(ledger, F.count_if(~F.col("status").eqNullSafe("LOADED"))), none),
+        "mismatched_partitions": (total(partition_mismatches(raw, ledger), F.count(F.lit(1))), none),
+        "duplicate_keys": (duplicate_keys(facts).scalar(), none),
+        "citation_ids": (total(searchable, F.count_distinct("mdr_text_key")), total(searchable, F.count(F.lit(1)))),
+    }
+    listed = F.array(*[F.struct(F.lit(name).alias("check_name"), actual.alias("actual"), expected.alias("expected"))
+                       for name, (actual, expected) in checks.items()])
+    return raw.sparkSession.range(1).select(F.inline(listed)).withColumn("passed", F.col("actual") == F.col("expected"))

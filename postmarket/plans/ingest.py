@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postmarket.operators.quality import verify_load
 from postmarket.plans.refresh import CuratedStore
 from postmarket.plans.store import AppendTable, VersionedTable, replace_partitions
 from postmarket.schemas import DEVICE_REPORTS, LEDGER_VIEW, LOAD_LEDGER, RAW_STORE, REPORT
@@ -288,6 +289,15 @@ def run_ingest(spark: SparkSession, paths: IngestPaths, entries: DataFrame, stag
     return IngestResult(summary.select(*SUMMARY_COLUMNS), errors, outcomes, ledger_table.read(), published)
 
 
+def load_and_verify(spark: SparkSession, paths: IngestPaths, entries: DataFrame, staged: DataFrame) -> DataFrame:
+    """Backfills the store, refreshes every curated table, then checks the load (see ``quality.verify_load``)."""
+    loaded = run_ingest(spark, paths, entries, staged, mode="BACKFILL")
+    raw = read_raw(spark, paths.store)
+    curated = CuratedStore(spark, paths.curated)
+    curated.refresh(raw)
+    return verify_load(raw, curated.read("event_narrative"), curated.read("fact_adverse_event"), loaded.ledger, manifest_scan(entries))
+
+
 def ledger_view(ledger: DataFrame) -> DataFrame:
     return ledger.select(*LEDGER_VIEW)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCOPES = {"full": None, "2016_on": 2016, "2021_on": 2021}
@@ -75,3 +75,23 @@ def manifest_document(entries: DataFrame) -> DataFrame:
         F.to_json(F.struct(F.first("export_date").alias("export_date"),
                            F.sum(F.coalesce(F.col("records"), F.lit(0))).alias("total_records"),
                            files.alias("partitions"))).alias("raw_manifest"))
+
+
+DOCUMENT_SCHEMA = """results struct<device: struct<event: struct<
+    export_date: string, total_records: string, partitions: array<struct<file: string, records: string>>>>>"""
+
+
+def read_manifest_documents(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file listed in the published manifest documents under ``path``, one document a file.
+
+    Counts may be written as numbers or text; a missing one is 0. Raises on a document
+    without ``results.device.event``, be it another document or no JSON at all.
+    """
+    event = F.col("results.device.event")
+    checked = F.when(event.isNull(), F.raise_error(F.concat(F.lit("no results.device.event in "), F.input_file_name()))).otherwise(event)
+    events = spark.read.schema(DOCUMENT_SCHEMA).json(path, multiLine=True).select(checked.alias("event"))
+    return (events.select(F.col("event.export_date").cast("date").alias("export_date"),
+                          F.col("event.total_records").cast("bigint").alias("total_records"),
+                          F.posexplode("event.partitions").alias("list_position", "listed"))
+            .select("export_date", "list_position", partition_id(F.col("listed.file")).alias("partition"), "listed.file",
+                    F.coalesce(F.col("listed.records").cast("bigint"), F.lit(0)).cast("bigint").alias("records"), "total_records"))
