@@ -1,7 +1,8 @@
 """Entry points over a tables folder: curated tables, metrics, analyses, profiles, checks.
 
 Each function takes a Spark session and the folder holding the input Parquet tables,
-and returns a lazy DataFrame; nothing is collected on the driver.
+and returns a lazy DataFrame. ``peer_comparison`` first writes the one product code it is about,
+``current_reports`` the tables it describes.
 """
 
 from __future__ import annotations
@@ -105,7 +106,7 @@ def outcome_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def peer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = curated(spark, tables_dir)
-    return analyses.peer_comparison(c.star, c.problem_star)
+    return analyses.peer_comparison(c.star, c.problems)
 
 
 def report_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:

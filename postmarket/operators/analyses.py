@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmarket.operators.metrics import event_type_counts, report_count
-from postmarket.operators.ranking import leading_value, top_k
+from postmarket.operators.ranking import computed_once, leading_value, top_k
 
 GRAINS = {"year": "year", "quarter": "quarter", "month": "month"}
 GRAIN_MONTHS = {"year": 12, "quarter": 3, "month": 1}
@@ -142,22 +142,20 @@ def outcome_breakdown(star: DataFrame, patients: DataFrame, code: DataFrame | No
             .agg(F.count_distinct("mdr_report_key").alias("report_count")))
 
 
-def peer_comparison(star: DataFrame, problem_star: DataFrame, code: DataFrame | None = None) -> DataFrame:
-    """Event-type mix, share and problem reports for each brand of one product code."""
-    code = leading_product_code(star) if code is None else code
-    s = _for_code(star, code)
-    per_brand = s.groupBy("brand_name").agg(report_count(), *event_type_counts())
+def peer_comparison(star: DataFrame, problems: DataFrame, code: DataFrame | None = None) -> DataFrame:
+    """Event-type mix, share and problem reports for each brand of one product code.
+
+    ``problems`` has a row for every problem that a report lists.
+    """
+    reports = _for_code(star, computed_once(leading_product_code(star) if code is None else code))
+    with_problem = problems.select(F.col("mdr_report_key").alias("_with_problem")).distinct()
+    per_brand = (reports.join(with_problem, F.col("mdr_report_key") == F.col("_with_problem"), "left").groupBy("brand_name")
+                 .agg(report_count(), *event_type_counts(), F.count_distinct("_with_problem").alias("problem_report_count")))
     # The total is a single row, so it travels to every task as a broadcast.
-    total = per_brand.agg(F.sum("report_count").alias("_total")).withColumn("_one", F.lit(1))
-    shared = per_brand.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one", "left")
-    with_share = shared.withColumn("report_share",
-                                   F.try_divide(F.col("report_count").cast("double"), F.col("_total")))
-    probs = (_for_code(problem_star, code).groupBy("brand_name")
-             .agg(F.count_distinct("mdr_report_key").alias("problem_report_count")))
-    out = with_share.join(probs, with_share["brand_name"].eqNullSafe(probs["brand_name"]), "left")
-    return out.select(with_share["brand_name"], "report_count", "death_count", "injury_count",
-                      "malfunction_count", "report_share",
-                      F.coalesce(F.col("problem_report_count"), F.lit(0)).alias("problem_report_count"))
+    total = reports.agg(report_count().alias("_total")).withColumn("_one", F.lit(1))
+    return per_brand.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one", "left").select(
+        "brand_name", "report_count", "death_count", "injury_count", "malfunction_count",
+        F.try_divide(F.col("report_count").cast("double"), F.col("_total")).alias("report_share"), "problem_report_count")
 
 
 def report_spikes(star: DataFrame, by: str = "product_code", grain: str = "quarter", lookback: int = 4

@@ -209,22 +209,19 @@ def search_corpus(narratives: DataFrame, facts: DataFrame, primary: DataFrame,
     )
 
 
-def left_join_on_key(left: DataFrame, rights: list[DataFrame], key: str = "mdr_report_key") -> DataFrame:
-    """``left`` left-joined to each of ``rights`` on a key, null-key rows kept out of the shuffle.
+def left_join_on_key(left: DataFrame, rights: list[DataFrame], spread_by: list[str], key: str = "mdr_report_key") -> DataFrame:
+    """``left`` left-joined to each of ``rights`` on a text key.
 
-    A null key can never match, so those rows skip the joins and get null right-hand
-    columns; a large share of null keys then cannot pile into one task.
+    A null key matches nothing. Such rows go by a hash of the columns ``spread_by`` instead,
+    behind a character that no key begins with, so a large share of them cannot pile into one task.
     """
-    matched = left.where(F.col(key).isNotNull())
-    extra: list[tuple[str, str]] = []
+    stand_in = F.concat(F.lit("\0"), F.xxhash64(*spread_by).cast("string"))
+    joined = left.withColumn("_key", F.coalesce(F.col(key), stand_in))
+    names: list[str] = []
     for right in rights:
-        r = right.where(F.col(key).isNotNull())
-        extra += [(c, t) for c, t in r.dtypes if c != key]
-        matched = matched.join(r, key, "left")
-    names = [c for c, _ in extra]
-    unmatched = left.where(F.col(key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(t).alias(c) for c, t in extra])
-    return matched.select(*left.columns, *names).unionByName(unmatched)
+        names += [c for c in right.columns if c != key]
+        joined = joined.join(right.where(F.col(key).isNotNull()).withColumnRenamed(key, "_key"), "_key", "left")
+    return joined.select(*left.columns, *names)
 
 
 def event_star(facts: DataFrame, primary: DataFrame, patients_primary: DataFrame) -> DataFrame:
@@ -239,7 +236,7 @@ def event_star(facts: DataFrame, primary: DataFrame, patients_primary: DataFrame
          .select("mdr_report_key", "brand_name", "generic_name", "product_code", "device_class",
                  "medical_specialty", F.col("device_manufacturer_name").alias("manufacturer_name")))
     s = patients_primary.where(F.col("mdr_report_key").isNotNull())
-    return (left_join_on_key(f, [p, s])
+    return (left_join_on_key(f, [p, s], spread_by=["event_type", "date_received"])
             .select("mdr_report_key", "event_type", "report_year", "report_source_code",
                     "reporter_occupation", "date_received", "reporting_lag_days", "brand_name",
                     "generic_name", "product_code", "device_class", "medical_specialty",
@@ -256,7 +253,7 @@ def problem_star(problems: DataFrame, star: DataFrame, dimensions: list[str] | N
     """
     names = PROBLEM_STAR_DIMENSIONS if dimensions is None else dimensions
     s = star.where(F.col("mdr_report_key").isNotNull()).select("mdr_report_key", *names)
-    return left_join_on_key(problems.select("mdr_report_key", "device_problem"), [s])
+    return left_join_on_key(problems.select("mdr_report_key", "device_problem"), [s], spread_by=["device_problem"])
 
 
 class Curated:

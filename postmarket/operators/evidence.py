@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postmarket.operators import search
 from postmarket.operators.metrics import REPORT_MEASURES
-from postmarket.operators.ranking import leading_value
+from postmarket.operators.ranking import computed_once, leading_value
 
 GROUPS = ("product_code", "manufacturer_name", "report_year")
 
@@ -25,7 +25,7 @@ def top_group_evidence(star: DataFrame, corpus: DataFrame, by: str = "product_co
               "death_count": F.col("event_type") == "Death",
               "injury_count": F.col("event_type") == "Injury",
               "malfunction_count": F.col("event_type") == "Malfunction"}[measure]
-    group = leading_value(star, by, F.coalesce(weight, F.lit(False)).cast("long"))
+    group = computed_once(leading_value(star, by, F.coalesce(weight, F.lit(False)).cast("long")))
     counts = (star.join(F.broadcast(group), by, "left_semi").groupBy(by)
               .agg(REPORT_MEASURES["death_count"](), REPORT_MEASURES["report_count"]()))
     if by == "manufacturer_name":
@@ -40,8 +40,9 @@ def top_group_evidence(star: DataFrame, corpus: DataFrame, by: str = "product_co
                             F.lit(None).cast("string").alias("product_code"),
                             F.lit(None).cast("string").alias("event_type"), F.lit(k).alias("k"))
     scores = search.corpus_keyword_scores(corpus, question)
-    hits = search.search_narratives(scores, search.segment_attributes(in_group, question), question, depth=k)
-    titles = search.citation_rows(in_group).select("mdr_text_key", "citation_title")
+    hits = computed_once(search.search_narratives(scores, search.segment_attributes(in_group, question), question, depth=k))
+    cited = in_group.join(F.broadcast(hits.select("mdr_text_key")), "mdr_text_key", "left_semi")  # k rows at most
+    titles = search.citation_rows(cited).select("mdr_text_key", "citation_title")
     out = (hits.join(titles, "mdr_text_key", "left").withColumn("_one", F.lit(1))
            .join(F.broadcast(counts.withColumn("_one", F.lit(1))), "_one"))
     return out.select(by, "death_count", "report_count", "rank", "mdr_text_key", "citation_title")

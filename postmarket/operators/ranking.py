@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postmarket.session import checkpoint_root
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with ranks 1..k.
@@ -35,6 +37,12 @@ def top_k_per_group(df: DataFrame, group: list[str], k, order: list[Column], ran
     return ranked.where(F.col(rank_col) <= k)
 
 
+def computed_once(small: DataFrame) -> DataFrame:
+    """A small result written to the checkpoint folder, so that a plan joining it several times doesn't derive it each time."""
+    checkpoint_root(small.sparkSession)
+    return small.checkpoint()
+
+
 def leading_value(df: DataFrame, key: str, weight: Column | None = None) -> DataFrame:
     """One-row DataFrame holding the non-null ``key`` with the greatest weight (row count by
     default), ties to the smallest value. Joining on it never grows the other side."""
