@@ -59,31 +59,31 @@ def host_standing(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tol
     """(host, trust, distrust) of every host that seeds reach.
 
     ``seeds`` has host, allowed and blocked (their weight). Each round passes the share ``damping`` of what
-    arrived in the last one on to the neighbours, in equal parts; rounds end when less than ``tolerance`` of
-    the seeds' weight is still moving. Hosts without links keep what arrives.
+    arrived in the last one on to the neighbours, in equal parts. Rounds end when what arrives is so little of
+    the standing of every single host that all later rounds together add about ``tolerance`` of it, so seeds
+    elsewhere never cut a host off. Hosts without links keep what arrives.
     """
     forth = links.select(F.col("source").alias("host"), F.col("target").alias("to"), F.lit("trust").alias("kind"))
     back = links.select(F.col("target").alias("host"), F.col("source").alias("to"), F.lit("distrust").alias("kind"))
     arcs = stored(forth.union(back), "host-arcs")
     degree = stored(arcs.groupBy("host", "kind").agg(F.count("*").alias("links")), "host-degrees")
-    arriving = stored(
+    standing = stored(
         seeds.select("host", F.explode(F.array(
             F.struct(F.lit("trust").alias("kind"), F.col("allowed").cast("double").alias("weight")),
             F.struct(F.lit("distrust").alias("kind"), F.col("blocked").cast("double").alias("weight")))).alias("s"))
-        .select("host", "s.kind", "s.weight").filter("weight > 0"), "host-seeds")
-    arrived, moving = arriving, arriving.agg(F.sum("weight")).first()[0] or 0.0
-    least = tolerance * moving
-    while moving > least:
-        share = arriving.join(degree, ["host", "kind"]).select("host", "kind", (damping * F.col("weight") / F.col("links")).alias("share"))
-        arriving = stored(stored(share, "host-shares").join(arcs, ["host", "kind"])
-                          .groupBy(F.col("to").alias("host"), "kind").agg(F.sum("share").alias("weight")), "host-arrivals")
-        moving = arriving.agg(F.sum("weight")).first()[0] or 0.0
-        arrived = arrived.union(arriving)
+        .select("host", "s.kind", "s.weight", F.col("s.weight").alias("arrived")).filter("weight > 0"), "host-seeds")
+    least = tolerance * (1 - damping) / damping
+    while not standing.filter(F.col("arrived") > least * F.col("weight")).isEmpty():
+        share = (standing.filter("arrived > 0").join(degree, ["host", "kind"])
+                 .select("host", "kind", (damping * F.col("arrived") / F.col("links")).alias("share")))
+        arriving = stored(share, "host-shares").join(arcs, ["host", "kind"]).select(F.col("to").alias("host"), "kind", F.col("share").alias("weight"), "share")
+        standing = stored(standing.select("host", "kind", "weight", F.lit(0.0).alias("share")).union(arriving).groupBy("host", "kind")
+                          .agg(F.sum("weight").alias("weight"), F.sum("share").alias("arrived")).filter("weight > 0"), "host-arrivals")
 
     def total(kind: str) -> Column:
         return F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0.0)).alias(kind)
 
-    return arrived.groupBy("host").agg(total("trust"), total("distrust"))
+    return standing.groupBy("host").agg(total("trust"), total("distrust"))
 
 
 def url_verdicts(pages: DataFrame, rules: list[UrlRule], most_distrust: float = 0.5) -> DataFrame:

@@ -60,6 +60,14 @@ def test_trust_flows_along_links_and_distrust_against_them(spark):
     assert found == {(1, "allow"), (2, "allow"), (3, "allow"), (4, "block"), (5, "block"), (6, "allow"), (7, "block"), (8, "allow")}
 
 
+def test_seeds_elsewhere_do_not_end_the_rounds(spark):
+    links = spark.createDataFrame([("a", "b"), ("c", "a"), ("d", "c")], "source string, target string")
+    seeds = spark.createDataFrame([("b", 0, 100), ("apart.org", 100_000, 0)], "host string, allowed long, blocked long")
+    got = {r.host: (r.trust, r.distrust) for r in url_trust.host_standing(links, seeds).collect()}
+    assert got.pop("apart.org") == (100_000, 0)
+    assert got == {h: (0, pytest.approx(100 * 0.85 ** k)) for k, h in enumerate("bacd")}
+
+
 def test_standing_equals_the_linear_system(spark):
     rng = np.random.default_rng(0)
     n = 12
