@@ -9,13 +9,17 @@ between those points is kept.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column, functions as F
 
-#: Elements whose content is never shown as text.
-HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas audio video select textarea".split())
+#: Elements whose content is never shown as text. That of the raw ones has no markup and ends only at their end tag.
+RAW = frozenset("script style title textarea iframe".split())
+HIDDEN = RAW | frozenset("noscript template svg math object canvas audio video select".split())
 #: Elements that frame a page rather than tell its story.
 FURNITURE = frozenset("nav header footer aside form menu dialog button fieldset".split())
 #: Words in class, id or role that mark furniture built from plain elements.
@@ -29,6 +33,21 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 STORY = frozenset(("article", "main"))
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEAD_CONTENT = frozenset("base link meta title style script noscript template".split())
+CELLS = frozenset("table caption td th".split())
+LISTS = CELLS | frozenset("ul ol menu dl".split())
+#: Start tags before which HTML ends an open paragraph, and what ends other elements: (elements, where the search stops).
+ENDS_PARAGRAPH = HEADINGS | frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form header "
+    "hgroup hr li main menu nav ol p pre search section summary table ul".split())
+ENDS = {
+    "li": (("li",), LISTS), "dt": (("dt", "dd"), LISTS), "dd": (("dt", "dd"), LISTS), "button": (("button",), CELLS),
+    "td": (("td", "th", "caption"), ("table",)), "th": (("td", "th", "caption"), ("table",)), "tr": (("tr", "caption"), ("table",)),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot", "tr", "caption"), ("table",))),
+    "rt": (("rt", "rp"), ("ruby",)), "rp": (("rt", "rp"), ("ruby",)),
+}
+
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)/?>""", re.S)
 LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORDS = re.compile(r"[a-z]+")
@@ -38,27 +57,108 @@ WINDOW_LINES = 3
 SURGE_CHARS = 80
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
-    if tag in FURNITURE:
-        return True
-    if not attributes or tag in ("html", "body"):
+def _is_marked(tag: str, attributes: str) -> bool:
+    """Whether a word in class, id or role marks the element as furniture."""
+    if not attributes or tag in ("html", "head", "body", "a"):
         return False
     return any(not FURNITURE_WORDS.isdisjoint(WORDS.findall("".join(found).lower())) for found in LABELS.findall(attributes))
 
 
-def _lines(html: str) -> list[tuple[str, int, bool]]:
-    """(text, characters outside links and furniture, whether inside an article) of each block in page order."""
-    lines, pieces, at, linked = [], [], 0, 0
+@dataclass
+class _Mark:
+    """An element that a word marks as furniture."""
+
+    around: int | None  # the marked element around it
+
+
+@dataclass
+class _Line:
+    text: str
+    own: int            # characters outside links
+    story: bool         # inside an article or main element
+    heading: bool
+    framed: bool        # inside a furniture element
+    mark: int | None    # the innermost marked element around it
+
+
+class _Open:
+    """The open elements of a page, which end where HTML ends them, with or without an end tag."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, int | None]] = []  # with the marked element around each
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []
+        self.frames: list[int] = []
+        self.hidden = 0
+        self.mark: int | None = None
+
+    def last(self, tags: Iterable[str]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
+
+    def push(self, tag: str, mark: int | None) -> None:
+        at = len(self.stack)
+        self.stack.append((tag, self.mark))
+        self.places[tag].append(at)
+        if tag not in INLINE:
+            self.blocks.append(at)
+        if tag in FURNITURE:
+            self.frames.append(at)
+        self.hidden += tag in HIDDEN
+        self.mark = self.mark if mark is None else mark
+
+    def end(self, at: int) -> None:
+        """End the element at this place and all in it."""
+        while len(self.stack) > at:
+            tag, self.mark = self.stack.pop()
+            self.places[tag].pop()
+            self.hidden -= tag in HIDDEN
+            for places in (self.blocks, self.frames):
+                if places and places[-1] == len(self.stack):
+                    places.pop()
+
+    def end_before(self, tag: str) -> None:
+        """End what the start tag of a block ends."""
+        if tag not in HEAD_CONTENT:
+            self.end(min((self.places[t][0] for t in ("head", "title") if self.places.get(t)), default=len(self.stack)))
+        if tag in ENDS_PARAGRAPH:
+            drawing = self.last(("svg", "math"))
+            if drawing > self.last(("foreignobject", "desc", "annotation-xml")):
+                self.end(drawing)
+            paragraph = self.last(("p",))
+            if paragraph > self.last(CELLS | {"button"}):
+                self.end(paragraph)
+        if tag in HEADINGS and self.stack and self.stack[-1][0] in HEADINGS:
+            self.end(len(self.stack) - 1)
+        ended, stops = ENDS.get(tag, ((), ()))
+        stop = self.last(stops)
+        places = [self.places[t][-1] for t in ended if self.places[t] and self.places[t][-1] > stop]
+        if places:
+            self.end(min(places))
+
+    def end_tag(self, tag: str) -> None:
+        at = self.last(HEADINGS if tag in HEADINGS else (tag,))
+        if tag in INLINE:
+            stop = self.blocks[-1] if self.blocks else -1
+        elif tag in ("table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"):
+            stop = self.last(("table",))
+        else:
+            stop = self.last(LISTS if tag in ("li", "dt", "dd") else CELLS)
+        if at >= max(stop, 0):
+            self.end(at)
+
+
+def _lines(html: str) -> tuple[list[_Line], list[_Mark]]:
+    """The text of each block in page order, and the marked elements."""
+    lines, marks, pieces, at, linked = [], [], [], 0, 0
     inside = 0         # open article and main elements
-    skipped = None     # the furniture being passed over
-    depth = 0          # open elements of that name
     link = False
+    opened = _Open()
 
-    def close_line(plain: bool) -> None:
+    def close_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked) if plain else 0, inside > 0))
+            lines.append(_Line(text, max(0, len(text) - linked), inside > 0, opened.last(HEADINGS) >= 0, bool(opened.frames), opened.mark))
         pieces.clear()
         linked = 0
 
@@ -66,7 +166,7 @@ def _lines(html: str) -> list[tuple[str, int, bool]]:
     while at < size:
         found = MARKUP.search(html, at)
         piece = html[at:found.start() if found else size]
-        if piece:
+        if piece and not opened.hidden:
             pieces.append(piece)
             linked += len(piece) if link else 0
         if not found:
@@ -75,39 +175,45 @@ def _lines(html: str) -> list[tuple[str, int, bool]]:
         if not tag:
             continue
         closing = bool(found[1])
-        if skipped:
-            if tag == skipped:
-                depth += -1 if closing else 1
-            elif tag in STORY and not closing and skipped in FURNITURE and skipped != "aside" and not _is_furniture(tag, found[3]):
-                depth = 0  # the frame was never closed
-            if tag not in INLINE or depth <= 0:
-                close_line(False)
-            if depth > 0:
-                continue
-            skipped = None
-            if tag not in STORY or closing:
-                continue
         if tag == "a":
             link = not closing
+            continue
+        marked = not closing and _is_marked(tag, found[3])
         if tag in INLINE:
-            if not closing and tag != "a" and _is_furniture(tag, found[3]):
-                close_line(True)
-                skipped, depth = tag, 1
+            if marked:
+                close_line()
+                marks.append(_Mark(opened.mark))
+                opened.push(tag, len(marks) - 1)
+            elif opened.mark is not None and tag not in VOID:
+                if not closing:
+                    opened.push(tag, None)
+                elif opened.places[tag]:
+                    if opened.stack[opened.places[tag][-1]][1] != opened.mark:
+                        close_line()
+                    opened.end_tag(tag)
             continue
-        close_line(True)
+        close_line()
         if closing:
+            opened.end_tag(tag)
             inside = max(0, inside - (tag in STORY))
-        elif tag in VOID:
             continue
-        elif tag in HIDDEN:
+        opened.end_before(tag)
+        if tag in VOID or tag in ("html", "body") or tag in ("svg", "math") and found[3].endswith("/"):
+            continue
+        if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            at = end.end() if end else size
-        elif _is_furniture(tag, found[3]):
-            skipped, depth = tag, 1
-        elif tag in STORY:
+            if end or tag != "title":
+                at = end.end() if end else size
+                continue
+        if tag in STORY and not opened.hidden:
             inside += 1
-    close_line(skipped is None)
-    return lines
+            if not opened.places["aside"] and not marked:
+                opened.frames.clear()  # the frame was never closed
+        if marked:
+            marks.append(_Mark(opened.mark))
+        opened.push(tag, len(marks) - 1 if marked else None)
+    close_line()
+    return lines, marks
 
 
 def main_text(html: str | None) -> str:
@@ -117,7 +223,8 @@ def main_text(html: str | None) -> str:
     stretch of lines counts from a window with ``SURGE_CHARS`` characters up to the next line
     without text of its own; a page with less text than that keeps what it has.
     """
-    lines = _lines(html or "")
+    found, marks = _lines(html or "")
+    lines = [(line.text, 0 if line.framed or line.mark is not None else line.own, line.story) for line in found]
     if any(own and story for _, own, story in lines):
         lines = [(text, own if story else 0, story) for text, own, story in lines]
         surge = 1

@@ -252,6 +252,11 @@ def test_reading_single_documents_and_damage():
      "Title " + "Some long text. " * 10 + "Short."),
     ("<nav>Menu<article><p>Never closed</p></article>", "Never closed"),
     ("<footer>only a footer", ""),
+    ("<html><head><meta charset=utf-8><title>T</title><body><p>No end of head.</p>", "No end of head."),
+    ("<head><title>T<body><p>No end of title.", "No end of title."), ("<title>T<p>No head.", "No head."),
+    ("<article><p class=notice>We moved.<p>First.<ul><li class=share>Send<li>Second.</ul><table><tr><td class=ad>Buy<td>Third.</table></article>",
+     "First. Second. Third."),
+    ("<article><div><video src=v>No player.</div><p>Story.</p><span class=ad>Buy <span>it</span> now</span> End.</article>", "Story. End."),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
