@@ -2,8 +2,8 @@
 
 Markup is stripped into one line per block. Lines inside menus, footers, adverts and other
 page furniture weigh nothing, other lines weigh the text they hold outside links. Sums over
-a sliding window of lines surge where the article begins and dive where it ends; the text
-between those points is kept.
+a sliding window of lines surge where the article begins and dive where it ends; all text
+between those points but furniture is kept.
 """
 
 from __future__ import annotations
@@ -216,32 +216,41 @@ def _lines(html: str) -> tuple[list[_Line], list[_Mark]]:
     return lines, marks
 
 
+def _span(lines: list[_Line], own: list[int]) -> tuple[int, int]:
+    """From the first surge to the last dive, as (first line, line after the last)."""
+    windows = [sum(own[i:i + WINDOW_LINES]) for i in range(len(own))]
+    surge = max(1, min(SURGE_CHARS, max(windows, default=0)))
+    surges = [i for i, chars in enumerate(windows) if chars >= surge]
+    if not surges:
+        return 0, 0
+    start, end = surges[0], min(len(own), surges[-1] + WINDOW_LINES)
+    while not own[start]:
+        start += 1
+    while start and lines[start - 1].heading:
+        start -= 1
+    while not own[end - 1]:
+        end -= 1
+    while end < len(own) and own[end]:
+        end += 1
+    return start, end
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by one blank; empty if there is none.
 
-    Where the page has an article or main element, only that is the article. Elsewhere a
-    stretch of lines counts from a window with ``SURGE_CHARS`` characters up to the next line
-    without text of its own; a page with less text than that keeps what it has.
+    Where the page has an article or main element, that is the article. Elsewhere it goes from
+    the first window with ``SURGE_CHARS`` characters outside links, and the headings before it,
+    to the line without such text after the last one; a page with less text than that keeps
+    what it has. Everything in between but furniture is kept, links too.
     """
-    found, marks = _lines(html or "")
-    lines = [(line.text, 0 if line.framed or line.mark is not None else line.own, line.story) for line in found]
-    if any(own and story for _, own, story in lines):
-        lines = [(text, own if story else 0, story) for text, own, story in lines]
-        surge = 1
-    else:
-        surge = min(SURGE_CHARS, max((sum(own for _, own, _ in lines[i:i + WINDOW_LINES]) for i in range(len(lines))), default=0))
-    kept, start = [], None
-    for i in range(len(lines) + 1):
-        if i == len(lines) or not lines[i][1]:  # a dive
-            if start is not None:
-                stretch = lines[start:i]
-                blocks = [sum(own for _, own, _ in stretch[k:k + WINDOW_LINES]) for k in range(len(stretch))]
-                if max(blocks) >= max(1, surge):
-                    kept += [text for text, *_ in stretch]
-            start = None
-        elif start is None:
-            start = i
-    return " ".join(kept)
+    lines, marks = _lines(html or "")
+    shown = [not line.framed and line.mark is None for line in lines]
+    own = [line.own if kept else 0 for line, kept in zip(lines, shown)]
+    story = [line.story and kept for line, kept in zip(lines, shown)]
+    if any(story) and (not any(own) or any(chars for chars, inside in zip(own, story) if inside)):
+        return " ".join(line.text for line, inside in zip(lines, story) if inside)
+    start, end = _span(lines, own)
+    return " ".join(line.text for line, kept in zip(lines[start:end], shown[start:end]) if kept)
 
 
 def extracted_text(html: Column) -> Column:

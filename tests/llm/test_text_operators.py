@@ -252,6 +252,10 @@ def test_reading_single_documents_and_damage():
      "Title " + "Some long text. " * 10 + "Short."),
     ("<nav>Menu<article><p>Never closed</p></article>", "Never closed"),
     ("<footer>only a footer", ""),
+    ("<article><h1><a href=/t>Title</a></h1><p>Text.</p><ul><li><a href=/1>Source</a></li></ul></article><p>Not this.</p>", "Title Text. Source"),
+    ("<ul><li><a href=/>Home</a></ul><h1><a href=/t>Title</a></h1><p>" + "Some long text. " * 10 + "<p><a href=/1>Linked.</a><p>Short.<p><a href=/2>Linked too.</a>"
+     "<p><a href=/3>And this.</a><p>Brief.<p>" + "More long text. " * 10 + "<p>End.<ul><li><a href=/x>Next</a></ul>",
+     "Title " + "Some long text. " * 10 + "Linked. Short. Linked too. And this. Brief. " + "More long text. " * 10 + "End."),
     ("<html><head><meta charset=utf-8><title>T</title><body><p>No end of head.</p>", "No end of head."),
     ("<head><title>T<body><p>No end of title.", "No end of title."), ("<title>T<p>No head.", "No head."),
     ("<article><p class=notice>We moved.<p>First.<ul><li class=share>Send<li>Second.</ul><table><tr><td class=ad>Buy<td>Third.</table></article>",
