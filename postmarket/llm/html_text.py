@@ -28,6 +28,9 @@ FURNITURE_WORDS = frozenset(
     "sponsor sponsored promo promotion cookie cookies consent gdpr notice alert popup modal overlay comment comments "
     "disqus reply replies share sharing social related recommended breadcrumb breadcrumbs pagination pager newsletter "
     "subscribe subscription signup login search form toolbar contentinfo complementary".split())
+#: A class, id or role of this form names remarks or teasers, which may be article elements of their own.
+OTHER_STORIES = re.compile(r"""(?:comments?|disqus|reply|replies|related|recommended)
+                               (?:[-_]+(?:area|articles?|body|box|container|content|items?|list|news|posts?|section|stories|thread|wrap|wrapper))*""", re.X)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -64,11 +67,18 @@ def _is_marked(tag: str, attributes: str) -> bool:
     return any(not FURNITURE_WORDS.isdisjoint(WORDS.findall("".join(found).lower())) for found in LABELS.findall(attributes))
 
 
+def _names_other_stories(attributes: str) -> bool:
+    return any(OTHER_STORIES.fullmatch(label) for found in LABELS.findall(attributes) for label in "".join(found).lower().split())
+
+
 @dataclass
 class _Mark:
     """An element that a word marks as furniture."""
 
-    around: int | None  # the marked element around it
+    around: int | None     # the marked element around it
+    other: bool            # named as remarks or teasers
+    story: bool = False    # is or holds an article or main element
+    own: int = 0           # characters outside links and furniture elements
 
 
 @dataclass
@@ -182,7 +192,7 @@ def _lines(html: str) -> tuple[list[_Line], list[_Mark]]:
         if tag in INLINE:
             if marked:
                 close_line()
-                marks.append(_Mark(opened.mark))
+                marks.append(_Mark(opened.mark, _names_other_stories(found[3])))
                 opened.push(tag, len(marks) - 1)
             elif opened.mark is not None and tag not in VOID:
                 if not closing:
@@ -207,15 +217,42 @@ def _lines(html: str) -> tuple[list[_Line], list[_Mark]]:
                 continue
         if tag in STORY and not opened.hidden:
             inside += 1
-            if not opened.places["aside"] and not marked:
+            if not opened.places["aside"] and not (marked and _names_other_stories(found[3])):
                 opened.frames.clear()  # the frame was never closed
         if marked:
-            marks.append(_Mark(opened.mark))
+            marks.append(_Mark(opened.mark, _names_other_stories(found[3])))
         opened.push(tag, len(marks) - 1 if marked else None)
+        if tag in STORY and opened.mark is not None:
+            marks[opened.mark].story = True
     close_line()
     return lines, marks
 
 
+def _shown(lines: list[_Line], marks: list[_Mark]) -> list[bool]:
+    """Which lines are outside furniture.
+
+    A word alone doesn't make furniture of an element that is or holds an article or main element, or
+    holds most of the page's text: it may describe a layout or a topic. Remarks and teasers are
+    furniture all the same where the page has a story besides them.
+    """
+    others = []
+    for mark in marks:  # outer ones come first
+        others.append(mark.other or mark.around is not None and others[mark.around])
+    for line in lines:
+        if line.mark is not None and not line.framed:
+            marks[line.mark].own += line.own
+    for mark in reversed(marks):
+        if mark.around is not None:
+            marks[mark.around].own += mark.own
+            marks[mark.around].story |= mark.story
+    page = sum(line.own for line in lines if not line.framed)
+    besides = any(line.own and line.story and not line.framed and (line.mark is None or not others[line.mark]) for line in lines)
+    kept = []
+    for mark in marks:
+        kept.append((mark.story or 2 * mark.own > page) and not (mark.other and besides) and (mark.around is None or kept[mark.around]))
+    return [not line.framed and (line.mark is None or kept[line.mark]) for line in lines]
+
+
 def _span(lines: list[_Line], own: list[int]) -> tuple[int, int]:
     """From the first surge to the last dive, as (first line, line after the last)."""
     windows = [sum(own[i:i + WINDOW_LINES]) for i in range(len(own))]
@@ -244,7 +281,7 @@ def main_text(html: str | None) -> str:
     what it has. Everything in between but furniture is kept, links too.
     """
     lines, marks = _lines(html or "")
-    shown = [not line.framed and line.mark is None for line in lines]
+    shown = _shown(lines, marks)
     own = [line.own if kept else 0 for line, kept in zip(lines, shown)]
     story = [line.story and kept for line, kept in zip(lines, shown)]
     if any(story) and (not any(own) or any(chars for chars, inside in zip(own, story) if inside)):

@@ -256,6 +256,11 @@ def test_reading_single_documents_and_damage():
     ("<ul><li><a href=/>Home</a></ul><h1><a href=/t>Title</a></h1><p>" + "Some long text. " * 10 + "<p><a href=/1>Linked.</a><p>Short.<p><a href=/2>Linked too.</a>"
      "<p><a href=/3>And this.</a><p>Brief.<p>" + "More long text. " * 10 + "<p>End.<ul><li><a href=/x>Next</a></ul>",
      "Title " + "Some long text. " * 10 + "Linked. Short. Linked too. And this. Brief. " + "More long text. " * 10 + "End."),
+    ("<div class='content has-sidebar'><article><p>Story.</p><div class=share>Send</div></article><div class=sidebar>Other</div></div>", "Story."),
+    ("<div class=no-sidebar><p>" + "Some long text. " * 10 + "</p><div class=sidebar>Other</div></div>", ("Some long text. " * 10).strip()),
+    ("<main><article class='post category-search'><p>One.</p></article><article class=post><p>Two, longer.</p></article>"
+     "<div id=comments class=comments-area><article class=comment-body><p>" + "I disagree. " * 20 + "</p></article></div></main>", "One. Two, longer."),
+    ("<main><h1>Title</h1><article class='post comments-open'><p>Story.</p></article></main>", "Title Story."),
     ("<html><head><meta charset=utf-8><title>T</title><body><p>No end of head.</p>", "No end of head."),
     ("<head><title>T<body><p>No end of title.", "No end of title."), ("<title>T<p>No head.", "No head."),
     ("<article><p class=notice>We moved.<p>First.<ul><li class=share>Send<li>Second.</ul><table><tr><td class=ad>Buy<td>Third.</table></article>",
