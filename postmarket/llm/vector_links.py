@@ -109,47 +109,52 @@ def vector_links(embeddings: DataFrame, least_cosine: float = 0.95, recall: floa
 
     ``n_links`` counts the other vectors found with a cosine of ``least_cosine`` or more, equal vectors included,
     ``component_id`` is the smallest vec_id reachable over links. A pair that either side finds
-    counts for both. Vectors that are null, zero, of another length than most, or hold a null or non-finite
-    component, and rows without a vec_id, link with nothing. The codebooks are fitted on at most ``sample_rows``
-    vectors, taken by hash; every vector is indexed and looks for neighbours. Equal vectors are compared once,
-    and large cells in blocks, so a frequent vector or cell never fills a task.
+    counts for both. Vectors that are null, zero, or hold a null or non-finite component, and rows without a
+    vec_id, link with nothing. Vectors of each length have an index of their own and link among each other. Its
+    codebooks are fitted on at most ``sample_rows`` vectors, taken by hash; every vector is indexed and looks for
+    neighbours. Equal vectors are compared once, and large cells in blocks, so a frequent vector or cell never
+    fills a task.
     """
     rows = embeddings.select("vec_id", "embedding")
-    usual = rows.filter("size(embedding) > 0").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    fine = F.coalesce(F.col("vec_id").isNotNull() & (F.size("embedding") == (usual["n"] if usual else 0))
+    fine = F.coalesce(F.col("vec_id").isNotNull()
                       & F.forall("embedding", lambda v: v.isNotNull() & (F.abs(v) < F.lit(float("inf"))))
                       & F.exists("embedding", lambda v: v != 0), F.lit(False))
     distinct = stored(rows.filter(fine).select("vec_id", F.col("embedding").cast("array<float>")).groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),
                       "vectors-distinct")
-    count = distinct.count()
+    counts = {r["length"]: r["count"] for r in distinct.groupBy(F.size("embedding").alias("length")).count().collect()}
     alone = rows.filter(~fine).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if not count:
+    if not counts:
         return alone.withColumn("kept", F.lit(True))
-    sample = distinct.select("node", "embedding").orderBy(F.xxhash64("node")).limit(sample_rows).toPandas()
-    index = build_index(_unit(sample["embedding"]), count, least_cosine, recall)
+    indexes = {}
+    for length, count in counts.items():
+        if count > PER_CELL:  # fewer share one cell
+            sample = (distinct.filter(F.size("embedding") == length).select("node", "embedding")
+                      .orderBy(F.xxhash64("node")).limit(sample_rows).toPandas())
+            indexes[length] = build_index(_unit(sample["embedding"]), count, least_cosine, recall)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                part = batch.iloc[at:at + BLOCK]
-                home, visits = index.cells(_unit(part["embedding"]))
-                yield part.assign(home=home, visits=visits)
-
-    placed = stored(distinct.mapInPandas(place, "embedding array<float>, node long, copies long, home int, visits array<int>"), "vectors-placed")
-    stays = placed.select(F.col("home").alias("cell"), F.lit(1).alias("stays"), F.lit(0).alias("calls"))
-    calls = placed.select(F.explode("visits").alias("cell"), F.lit(0).alias("stays"), F.lit(1).alias("calls"))
-    # At most one row for each cell of the grid, 65,536 in all.
-    blocks = F.broadcast(stored(stays.union(calls).groupBy("cell").agg(
+            for length, same in batch.groupby(batch["embedding"].map(len)):
+                for at in range(0, len(same), BLOCK):
+                    part = same.iloc[at:at + BLOCK]
+                    home, visits = indexes[length].cells(_unit(part["embedding"])) if length in indexes else (0, [[0]] * len(part))
+                    yield part.assign(length=length, home=home, visits=visits)
+
+    placed = stored(distinct.mapInPandas(place, "embedding array<float>, node long, copies long, length int, home int, visits array<int>"), "vectors-placed")
+    stays = placed.select("length", F.col("home").alias("cell"), F.lit(1).alias("stays"), F.lit(0).alias("calls"))
+    calls = placed.select("length", F.explode("visits").alias("cell"), F.lit(0).alias("stays"), F.lit(1).alias("calls"))
+    # At most one row for each cell of a grid, 65,536 for each length.
+    blocks = F.broadcast(stored(stays.union(calls).groupBy("length", "cell").agg(
         F.ceil(F.sum("stays") / BLOCK).cast("int").alias("stay_blocks"), F.ceil(F.sum("calls") / BLOCK).cast("int").alias("call_blocks"))
         .filter("stay_blocks > 0"), "vectors-blocks"))
     part = F.xxhash64("node")
-    members = (placed.withColumn("cell", F.col("home")).join(blocks, "cell")
+    members = (placed.withColumn("cell", F.col("home")).join(blocks, ["length", "cell"])
                .withColumn("stay", F.pmod(part, F.col("stay_blocks")).cast("int"))
                .withColumn("call", F.explode(F.sequence(F.lit(0), F.col("call_blocks") - 1))))
-    callers = (placed.withColumn("cell", F.explode("visits")).join(blocks, "cell")
+    callers = (placed.withColumn("cell", F.explode("visits")).join(blocks, ["length", "cell"])
                .withColumn("call", F.pmod(part, F.col("call_blocks")).cast("int"))
                .withColumn("stay", F.explode(F.sequence(F.lit(0), F.col("stay_blocks") - 1))))
-    columns = ["cell", "stay", "call", "node", "copies", "embedding", "home"]
+    columns = ["length", "cell", "stay", "call", "node", "copies", "embedding", "home"]
     both = members.select(*columns, "visits", F.lit(True).alias("member")).union(
         callers.select(*columns, F.lit(None).cast("array<int>").alias("visits"), F.lit(False).alias("member")))
 
@@ -168,7 +173,7 @@ def vector_links(embeddings: DataFrame, least_cosine: float = 0.95, recall: floa
         return pd.concat((counts[counts["links"] > 0].assign(other=-1, star=False),
                           pd.DataFrame({"node": stars[:, 0], "other": stars[:, 1], "links": 0, "star": True})))
 
-    met = stored(both.groupBy("cell", "stay", "call").applyInPandas(compare, "node long, other long, links long, star boolean"), "vectors-met")
+    met = stored(both.groupBy("length", "cell", "stay", "call").applyInPandas(compare, "node long, other long, links long, star boolean"), "vectors-met")
     links = met.filter("not star").groupBy("node").agg(F.sum("links").alias("links"))
     component = connected_components(met.filter("star"), "node", "other")
     known = stored(distinct.join(links, "node", "left").join(component, "node", "left").select(

@@ -102,6 +102,18 @@ def test_vector_links_against_all_pairs(spark, monkeypatch):
     assert {got[i].component_id for i in range(100, 160) if true[i] > 3} == {0 if true[0] else 100}
 
 
+def test_vectors_of_each_length_link_among_each_other(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "PER_CELL", 4)
+    rng = np.random.default_rng(2)
+    rows = []
+    for first, length, n in ((0, 32, 12), (100, 16, 8), (200, 8, 2)):
+        x = rng.normal(size=(n // 2, length)).tolist()
+        rows += [(first + i, v) for i, v in enumerate(x + [[2 * c for c in v] for v in x])]
+    got = vector_links.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    pairs = {first + i + side * half: first + i for first, half in ((0, 6), (100, 4), (200, 1)) for i in range(half) for side in (0, 1)}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {v: (1, c) for v, c in pairs.items()}
+
+
 def test_vector_links_without_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_links.vector_links(empty).collect() == []
