@@ -173,6 +173,13 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return out.distinct()
 
 
+def _fingerprint_components(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct``, one row per fingerprint in column ``print``, with the ``component`` of each."""
+    labels = connected_components(fingerprint_links(distinct.select("print"), max_bits), "left", "right")
+    return distinct.join(labels, distinct["print"] == labels["node"], "left").select(
+        "print", "first", F.coalesce("component", "print").alias("component"))
+
+
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
@@ -184,9 +191,7 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, max_bits:
     hashed = stored(documents.select("doc_id", fingerprint(F.col("text"), words_per_shingle).alias("print")),
                     "simhash-prints")
     distinct = stored(hashed.groupBy("print").agg(F.min("doc_id").alias("first")), "simhash-distinct")
-    labels = connected_components(fingerprint_links(distinct.select("print"), max_bits), "left", "right")
-    named = distinct.join(labels, distinct["print"] == labels["node"], "left").select(
-        "print", "first", F.coalesce("component", "print").alias("component"))
+    named = _fingerprint_components(distinct, max_bits)
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     classes = stored(named.join(smallest, "component").select("print", "component_id"), "simhash-classes")
     return hashed.join(classes, "print").select(
@@ -194,7 +199,17 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, max_bits:
 
 
 def one_per_group(documents: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents without near-duplicates: the smallest doc_id of each group stays, with all its columns."""
-    dropped = stored(near_duplicates(documents, words_per_shingle, max_bits)
-                     .filter("doc_id != component_id").select("doc_id").distinct(), "simhash-dropped")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    """The documents without near-duplicates: one row of each group stays, with all its columns.
+
+    That is the one with the smallest doc_id, null ones last. A digest of the row decides between equal
+    doc_ids, so the choice doesn't depend on the order of the rows.
+    """
+    rows = stored(documents.select(
+        F.struct("*").alias("document"), fingerprint(F.col("text"), words_per_shingle).alias("print"),
+        F.xxhash64(F.to_json(F.struct("*"))).alias("digest"), F.monotonically_increasing_id().alias("row")), "simhash-rows")
+    doc_id = F.col("document.doc_id")
+    rank = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "digest", "row")
+    distinct = stored(rows.groupBy("print").agg(F.min(rank).alias("first")), "simhash-distinct")
+    kept = _fingerprint_components(distinct, max_bits).groupBy("component").agg(F.min("first").alias("first")).select("first.row")
+    dropped = stored(rows.select("row").join(kept, "row", "left_anti"), "simhash-dropped")
+    return rows.join(dropped, "row", "left_anti").select("document.*")

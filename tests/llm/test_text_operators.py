@@ -45,10 +45,16 @@ def test_near_duplicates_on_odd_rows(spark, odd_documents):
     assert {r.fingerprint for r in rows if r.doc_id in (3, 4, 5)} == {"0" * 16}
     kept = simhash.one_per_group(odd_documents)
     assert kept.columns == odd_documents.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 8, 9, 9]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 8, 9]
     assert simhash.near_duplicates(odd_documents.limit(0)).collect() == []
 
 
+def test_one_row_of_each_group_stays_without_usable_ids(spark):
+    docs = documents(spark, [(None, "a b c"), (None, "a b c"), (None, "d e f"), (7, "g h i"), (7, "G h i"), (7, "j k l"), (None, "j k l")])
+    kept = [(r.doc_id, r.text.lower()) for r in simhash.one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == [(7, "g h i"), (7, "j k l"), (None, "a b c"), (None, "d e f")]
+
+
 @pytest.mark.parametrize("crowded", [0, 3, 64])
 def test_fingerprint_links_join_what_all_pairs_join(spark, monkeypatch, crowded):
     monkeypatch.setattr(simhash, "CROWDED", crowded)
