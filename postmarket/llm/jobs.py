@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from postmarket.llm import decontamination, html_text, language_id, mixing, simhash, token_files, toxicity, url_trust, vector_links
+from postmarket.llm import decontamination, html_text, language_id, lexical_ranking, mixing, secret_scan, simhash, token_files, toxicity, url_trust, vector_links, whitening
 from postmarket.sources.tables import table_path
 
 URL_RULES = [
@@ -102,3 +102,29 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings linked at a cosine of 0.95 or more."""
     return vector_links.vector_links(_table(spark, tables_dir, "embeddings"), least_cosine=0.95)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    return lexical_ranking.search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds keys, tokens and passwords, with counts and a digest of the plain patterns' finds."""
+    documents = _table(spark, tables_dir, "documents")
+    found = documents.select("doc_id", secret_scan.secret_spans(F.col("text"), secret_scan.word_bits(documents)).alias("found"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = listed(F.filter("found", lambda s: s["kind"] != "guess"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(plain, 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its 32 leading whitened components."""
+    return whitening.whitened(_table(spark, tables_dir, "embeddings"), components=32)
