@@ -29,10 +29,10 @@ from postmarket.llm.stored import stored
 from postmarket.operators.ranking import top_k_per_group
 
 #: A signature tells whether a term occurs at least this often.
-LEVELS = (1, 2, 3, 5, 9)
-HASHES = 3
+LEVELS = (1, 2, 3, 4, 6, 9, 14)
+HASHES = 4
 #: Bits for each entry of a signature; between this and twice as many are used.
-BITS_PER_ENTRY = 8
+BITS_PER_ENTRY = 12
 BLOCK_DOCUMENTS = 1024
 #: Bits of all signatures in a block: long documents share a block with fewer others.
 BLOCK_BITS = 1 << 22
@@ -40,9 +40,11 @@ BLOCK_BITS = 1 << 22
 ITEMS_PER_BATCH = 256
 #: Batches that a task keeps ready, to bound its memory.
 BATCHES_KEPT = 64
+#: The best bounds are scored first, this many times as many as are asked for: their scores tell what can be left out.
+SCORED_FIRST = 10
 
 _SPACED = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-_MIXERS = np.array([0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+_MIXERS = np.arange(len(LEVELS), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 _TURNS = np.arange(HASHES, dtype=np.uint64)
 
 
@@ -271,7 +273,8 @@ def search_documents(documents: DataFrame, items: DataFrame, k: int = 10, index:
     index = signature_index(documents) if index is None else index
     id_type = documents.schema["doc_id"].dataType
     asked = stored(_weighted_items(items, index), "search-items")
-    likely = top_k_per_group(_bounded(index, asked, k, id_type), ["item_id"], k, [F.col("bound").desc(), F.col("digest"), F.col("doc_id")], "_likely")
+    first = SCORED_FIRST * k
+    likely = top_k_per_group(_bounded(index, asked, first, id_type), ["item_id"], first, [F.col("bound").desc(), F.col("digest"), F.col("doc_id")], "_likely")
     known = stored(_ranked(likely.select("item_id", "doc_id", "digest"), asked, documents, k), "search-known")
     # The k-th best score among them: whatever is bounded below it can't be among the k best of all.
     kth = known.filter(F.col("rank") == k).select(F.col("item_id").alias("_item"), F.col("score").alias("least"))
