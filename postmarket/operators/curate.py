@@ -187,15 +187,22 @@ def source_url(report_key: Column) -> Column:
     return F.concat(F.lit(SOURCE_URL_PREFIX), report_key, F.lit(SOURCE_URL_SUFFIX))
 
 
-def search_corpus(narratives: DataFrame, facts: DataFrame, primary: DataFrame,
-                  keep_partition: bool = False) -> DataFrame:
+def searchable_segments(narratives: DataFrame) -> DataFrame:
+    """The segments of the search corpus with their partition and text, without any join.
+
+    Every segment comes from a report that is also a fact, so the corpus joins add attributes but lose no segment.
+    """
+    return (narratives.where(F.col("mdr_report_key").isNotNull() & (F.col("narrative_length") >= CORPUS_MIN_LENGTH))
+            .select("_partition", "mdr_text_key", "narrative_text"))
+
+
+def search_corpus(narratives: DataFrame, facts: DataFrame, primary: DataFrame) -> DataFrame:
     """Searchable segments (20 or more characters) with citation title and record link."""
     f = facts.where(F.col("mdr_report_key").isNotNull()).select(
         "mdr_report_key", "event_type", "report_year", "report_number")
     n = (narratives.where(F.col("mdr_report_key").isNotNull()
                           & (F.col("narrative_length") >= CORPUS_MIN_LENGTH))
-         .select("mdr_report_key", "mdr_text_key", "narrative_text", "text_type_code", "redaction_flag",
-                 *(["_partition"] if keep_partition else [])))
+         .select("mdr_report_key", "mdr_text_key", "narrative_text", "text_type_code", "redaction_flag"))
     p = primary.where(F.col("mdr_report_key").isNotNull()).select(
         "mdr_report_key", "product_code", "brand_name", "medical_specialty", "device_class")
     j = n.join(f, "mdr_report_key").join(p, "mdr_report_key", "left")
@@ -205,7 +212,6 @@ def search_corpus(narratives: DataFrame, facts: DataFrame, primary: DataFrame,
         "medical_specialty", "device_class",
         citation_title(F.col("brand_name"), F.col("event_type"), F.col("report_year")).alias("citation_title"),
         source_url(F.col("mdr_report_key")).alias("source_url"),
-        *(["_partition"] if keep_partition else []),
     )
 
 

@@ -12,11 +12,12 @@ from postmarket.operators.ranking import computed_once, leading_value
 GROUPS = ("product_code", "manufacturer_name", "report_year")
 
 
-def top_group_evidence(star: DataFrame, corpus: DataFrame, by: str = "product_code",
+def top_group_evidence(star: DataFrame, corpus: DataFrame, index: search.KeywordIndex, by: str = "product_code",
                        measure: str = "death_count", query: str = "", k: int = 5) -> DataFrame:
     """The non-null ``by`` value with the greatest ``measure`` (ties to the smallest value),
     its death and report counts, and the top-k keyword hits for ``query`` among its
-    narratives, each with its citation title."""
+    narratives, each with its citation title. ``index`` is the corpus' keyword index; only
+    the group's segments are scored."""
     if by not in GROUPS:
         raise ValueError(f"by must be one of {GROUPS}")
     if measure not in ("report_count", "death_count", "injury_count", "malfunction_count"):
@@ -37,10 +38,10 @@ def top_group_evidence(star: DataFrame, corpus: DataFrame, by: str = "product_co
         corpus_by = corpus
     in_group = corpus_by.join(F.broadcast(group), by, "left_semi")
     question = group.select(F.lit(1).cast("bigint").alias("query_id"), F.lit(query).alias("query_text"),
-                            F.lit(None).cast("string").alias("product_code"),
-                            F.lit(None).cast("string").alias("event_type"), F.lit(k).alias("k"))
-    scores = search.corpus_keyword_scores(corpus, question)
-    hits = computed_once(search.search_narratives(scores, search.segment_attributes(in_group, question), question, depth=k))
+                            F.lit(k).alias("k"))
+    members = computed_once(in_group.select("mdr_text_key").distinct())
+    scores = search.keyword_scores(index, question, among=members)
+    hits = computed_once(search.search_narratives(scores, members, question, depth=k))
     cited = in_group.join(F.broadcast(hits.select("mdr_text_key")), "mdr_text_key", "left_semi")  # k rows at most
     titles = search.citation_rows(cited).select("mdr_text_key", "citation_title")
     out = (hits.join(titles, "mdr_text_key", "left").withColumn("_one", F.lit(1))

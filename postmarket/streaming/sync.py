@@ -83,8 +83,8 @@ def process_manifest(spark: SparkSession, targets: SyncTargets, entries: DataFra
     store.refresh(ingest.read_raw(spark, targets.ingest.store))
     c = StoredCurated(store)
     loaded = result.ledger.where((F.col("export_date") == F.lit(export).cast("date")) & (F.col("status") == "LOADED"))
-    corpus = curate.search_corpus(c.narratives, c.facts, c.primary_device, keep_partition=True)
-    SearchIndexStore(spark, targets.index).refresh(corpus, [r[0] for r in loaded.select("partition").collect()])
+    segments = curate.searchable_segments(c.narratives)
+    SearchIndexStore(spark, targets.index).refresh(segments, [r[0] for r in loaded.select("partition").collect()])
     measured_at = entries.agg(F.max("captured_at")).first()[0] or now
     history = AppendTable(spark, targets.quality, QUALITY_SCHEMA)
     measured = quality.quality_metrics(c.facts, measured_at)

@@ -60,7 +60,7 @@ def test_search_by_any_attribute(spark):
     corpus = curate.Curated(reports_df(spark, reports)).corpus
     requests = spark.createDataFrame([(1, "seal", "2024", None, 5), (2, "seal", None, True, 5), (3, "seal", None, False, 5)],
                                      "query_id long, query_text string, report_year string, redaction_flag boolean, k int")
-    hits = search.search_narratives(search.corpus_keyword_scores(corpus, requests), search.segment_attributes(corpus, requests), requests)
+    hits = search.search_narratives(search.keyword_scores(search.KeywordIndex.from_corpus(corpus), requests), search.segment_attributes(corpus, requests), requests)
     assert sorted((r.query_id, r.mdr_text_key) for r in hits.collect()) == [(1, "t4"), (3, "t3"), (3, "t4")]
 
 
