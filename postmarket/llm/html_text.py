@@ -26,11 +26,13 @@ FURNITURE = frozenset("nav header footer aside form menu dialog button fieldset"
 FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu header masthead footer sidebar aside widget ad ads advert adverts advertisement banner "
     "sponsor sponsored promo promotion cookie cookies consent gdpr notice alert popup modal overlay comment comments "
-    "disqus reply replies share sharing social related recommended breadcrumb breadcrumbs pagination pager newsletter "
+    "commentlist disqus reply replies share sharing social related recommended breadcrumb breadcrumbs pagination pager newsletter "
     "subscribe subscription signup login search form toolbar contentinfo complementary".split())
 #: A class, id or role of this form names remarks or teasers, which may be article elements of their own.
-OTHER_STORIES = re.compile(r"""(?:comments?|disqus|reply|replies|related|recommended)
-                               (?:[-_]+(?:area|articles?|body|box|container|content|items?|list|news|posts?|section|stories|thread|wrap|wrapper))*""", re.X)
+OTHER_STORIES = re.compile(r"""(?!(?:no|has|with|without|hide|show)[-_]) (?:[a-z0-9]+[-_]+)*
+                               (?:comments?|disqus|reply|replies|related|recommended)
+                               (?:[-_]*(?:area|articles?|body|box|container|content|feed|items?|list|news|posts?|section|stories|thread|wrap|wrapper))*
+                               (?:[-_]*[0-9]+)?""", re.X)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,7 +53,7 @@ ENDS = {
     "rt": (("rt", "rp"), ("ruby",)), "rp": (("rt", "rp"), ("ruby",)),
 }
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)/?>""", re.S)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^<>])*+)>""", re.S)
 LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORDS = re.compile(r"[a-z]+")
 
@@ -233,7 +235,7 @@ def _shown(lines: list[_Line], marks: list[_Mark]) -> list[bool]:
 
     A word alone doesn't make furniture of an element that is or holds an article or main element, or
     holds most of the page's text: it may describe a layout or a topic. Remarks and teasers are
-    furniture all the same where the page has a story besides them.
+    furniture all the same where the page has a story, or enough text for one, besides them.
     """
     others = []
     for mark in marks:  # outer ones come first
@@ -246,7 +248,8 @@ def _shown(lines: list[_Line], marks: list[_Mark]) -> list[bool]:
             marks[mark.around].own += mark.own
             marks[mark.around].story |= mark.story
     page = sum(line.own for line in lines if not line.framed)
-    besides = any(line.own and line.story and not line.framed and (line.mark is None or not others[line.mark]) for line in lines)
+    rest = [line for line in lines if not line.framed and (line.mark is None or not others[line.mark])]
+    besides = any(line.own and line.story for line in rest) or sum(line.own for line in rest) >= SURGE_CHARS
     kept = []
     for mark in marks:
         kept.append((mark.story or 2 * mark.own > page) and not (mark.other and besides) and (mark.around is None or kept[mark.around]))
@@ -275,18 +278,25 @@ def _span(lines: list[_Line], own: list[int]) -> tuple[int, int]:
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by one blank; empty if there is none.
 
-    Where the page has an article or main element, that is the article. Elsewhere it goes from
-    the first window with ``SURGE_CHARS`` characters outside links, and the headings before it,
-    to the line without such text after the last one; a page with less text than that keeps
-    what it has. Everything in between but furniture is kept, links too.
+    It goes from the first window with ``SURGE_CHARS`` characters outside links, and the headings
+    before it, to the line without such text after the last one; a page with less text than that
+    keeps what it has. Where the page has an article or main element with text, only lines inside
+    it weigh anything, and all of it around the surges is kept. Everything in between but
+    furniture is kept, links too.
     """
     lines, marks = _lines(html or "")
     shown = _shown(lines, marks)
     own = [line.own if kept else 0 for line, kept in zip(lines, shown)]
-    story = [line.story and kept for line, kept in zip(lines, shown)]
-    if any(story) and (not any(own) or any(chars for chars, inside in zip(own, story) if inside)):
-        return " ".join(line.text for line, inside in zip(lines, story) if inside)
+    if any(line.story and kept for line, kept in zip(lines, shown)) and (not any(own) or any(chars for chars, line in zip(own, lines) if line.story)):
+        shown = [line.story and kept for line, kept in zip(lines, shown)]
+        # Links count where the article holds nothing else.
+        weights = own if any(own) else [len(line.text) for line in lines]
+        own = [chars if kept else 0 for chars, kept in zip(weights, shown)]
     start, end = _span(lines, own)
+    while start and lines[start - 1].story:
+        start -= 1
+    while end < len(lines) and lines[end].story:
+        end += 1
     return " ".join(line.text for line, kept in zip(lines[start:end], shown[start:end]) if kept)
 
 

@@ -271,6 +271,11 @@ def test_reading_single_documents_and_damage():
     ("<head><title>T<body><p>No end of title.", "No end of title."), ("<title>T<p>No head.", "No head."),
     ("<article><p class=notice>We moved.<p>First.<ul><li class=share>Send<li>Second.</ul><table><tr><td class=ad>Buy<td>Third.</table></article>",
      "First. Second. Third."),
+    ("<article><p>" + "Short tale. " * 8 + "</p></article><div class='post-comments'>" + "<p>I disagree. " * 60 + "</div>", ("Short tale. " * 8).strip()),
+    ("<h1>T</h1><p>" + "Short tale. " * 8 + "</p><section class=user-comments>" + "<p>I disagree. " * 60 + "</section>", "T " + ("Short tale. " * 8).strip()),
+    ("<article><p>Story.</p><ol class=commentlist><li>" + "I disagree. " * 60 + "</ol></article>", "Story."),
+    ("<div class='post no-comments'><p>" + "Some long text. " * 10 + "</div>", ("Some long text. " * 10).strip()),
+    ("<article><p title=O'Neil>Said O'Neil.</p><p data-x='a>b'>Then.</p></article>", "Said O'Neil. Then."),
     ("<article><div><video src=v>No player.</div><p>Story.</p><span class=ad>Buy <span>it</span> now</span> End.</article>", "Story. End."),
 ])
 def test_main_text(html, text):
