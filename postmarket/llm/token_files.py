@@ -9,9 +9,12 @@ only the documents that it wants; any zstandard tool can still read the file as
 
 from __future__ import annotations
 
+import codecs
 import gc
 import os
+import re
 import struct
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -38,22 +41,33 @@ TEXTS_BYTES = 1 << 22
 FILES = "file string, part int, first_doc long, documents long, tokens long"
 
 
+#: How the tokenizer cuts a word: endings, letters, single digits, marks. Bytes beyond ASCII are letters unless found otherwise.
+PARTS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z\x80-\xff]+|[0-9]|[^a-z0-9\x80-\xff]+")
+#: Marks that only the tokenizer itself reads rightly: control characters and the brackets of its own control strings.
+UNUSUAL = re.compile(rb"[\x00-\x1f\x7f]|<\|")
+
+
+def _byte_letters() -> str:
+    """The character that stands for each byte in the model's alphabet: itself if printable, else the next from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    spare = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(spare)) for b in range(256))
+
+
 class WordEncoder:
-    """Encodes texts as the tokenizer does, but each distinct word only once.
+    """Encodes texts as the tokenizer does, but each distinct part of a word only once.
 
-    For tokenizers that ignore case, drop white space and part letters from punctuation.
+    For tokenizers that ignore case, drop white space and cut words as ``PARTS`` does.
     """
 
     def __init__(self, definition: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = struct.pack("<I", end_id)
         self.known: dict[bytes, bytes] = {}
         self.pieces = self.tokenizer.model.tokenize
-        self.normal = self.tokenizer.normalizer.normalize_str
-        self.spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.marks = dict(zip(b".,", self._whole([b".", b","])))
+        self.letters = _byte_letters()
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as bytes, the end id last. Texts are taken together to about ``TEXTS_BYTES``."""
@@ -73,26 +87,41 @@ class WordEncoder:
                 yield b"".join(map(self.known.__getitem__, words)) + self.end
 
     def _learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list(words)
+        known = self.known
+        new = words.difference(known)
+        if len(known) + len(new) > REMEMBERED_WORDS:
+            known = self.known = {word: known[word] for word in words.difference(new)}
         other = []
         for word in new:
-            letters = word[:-1] if word[-1] in self.marks else word
-            plain = letters.lower().decode() if letters.isalpha() else self._spelled(letters)
-            if plain:
-                ids = [t.id for t in self.pieces(plain)]
-                self.known[word] = struct.pack(f"<{len(ids)}I", *ids) + (self.marks[word[-1]] if letters is not word else b"")
+            ids = []
+            small = word.lower()
+            for part in (small,) if small.isalpha() else PARTS.findall(small):
+                found = known.get(part)
+                if found is None:
+                    found = self._part(part)
+                    if found is None:
+                        other.append(word)
+                        break
+                    known[part] = found
+                ids.append(found)
             else:
-                other.append(word)
+                known[word] = ids[0] if len(ids) == 1 else b"".join(ids)
         for i in range(0, len(other), 10_000):
-            self.known.update(zip(other[i:i + 10_000], self._whole(other[i:i + 10_000])))
-
-    def _spelled(self, letters: bytes) -> str | None:
-        """A word of letters beyond A-Z in the alphabet of the tokenizer's model; None for other words."""
-        text = self.normal(letters.decode("utf-8", "replace"))
-        return self.spell(text)[0][0] if text.isalpha() else None
+            known.update(zip(other[i:i + 10_000], self._whole(other[i:i + 10_000])))
+
+    def _part(self, part: bytes) -> bytes | None:
+        """The ids of letters, a digit or marks; None for what only the tokenizer as a whole reads rightly."""
+        if part.isascii():
+            if UNUSUAL.search(part):
+                return None
+        else:
+            text = unicodedata.normalize("NFC", part.decode("utf-8", "replace"))
+            small = text.lower()
+            if not small.isalpha() or "\u03a3" in text:  # a last sigma has a small form of its own
+                return None
+            part = small.encode()
+        ids = [t.id for t in self.pieces(codecs.charmap_decode(part, "strict", self.letters)[0])]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _whole(self, words: list[bytes]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)

@@ -225,7 +225,8 @@ def test_words_encode_as_the_whole_text_does(tokenizer_file, monkeypatch):
     from tokenizers import Tokenizer
     monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 5)
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    texts = ["It's  we'll", "a\u0301 e \u0301x", "don' t\x1cx\u2028y\u00a0z", "ΣΑΣ ΟΔΟΣ ß", "\ufeff1234 5%$#\r\n\x0bq", "👩‍👩‍👧 漢字かな", "<|endoftext|> x"]
+    texts = ["It's  we'll", "a\u0301 e \u0301x", "don' t\x1cx\u2028y\u00a0z", "ΣΑΣ ΟΔΟΣ ß", "\ufeff1234 5%$#\r\n\x0bq", "👩‍👩‍👧 漢字かな", "<|endoftext|> x",
+             "DON'T9½x <|a É'S--ǅ=\u0338 İ a\x1cb x²٣ ﬁ'll"]
     with open(tokenizer_file, encoding="utf-8") as source:
         encoder = token_files.WordEncoder(source.read(), 2)
     for text, ids in zip(texts, encoder.encode([t.encode() for t in texts])):
