@@ -125,3 +125,16 @@ MENTION_COUNT_SQL = over_curated("""
 SELECT 'leaking gas' AS phrase, count(DISTINCT mdr_report_key) AS report_count
 FROM corpus WHERE contains(lower(narrative_text), 'leaking gas')
 """)
+
+MENTION_OUTCOMES_SQL = over_curated(f"""
+, asked AS (SELECT *, list_distinct({TERMS.format(x='query_text')}) AS wanted FROM search_requests),
+words AS (SELECT mdr_report_key, product_code, event_type, {TERMS.format(x='narrative_text')} AS found FROM corpus),
+told AS (SELECT DISTINCT a.query_id, w.mdr_report_key FROM asked a JOIN words w
+  ON len(a.wanted) > 0 AND list_has_all(w.found, a.wanted)
+  AND (a.product_code IS NULL OR w.product_code = a.product_code) AND (a.event_type IS NULL OR w.event_type = a.event_type)),
+listed AS (SELECT DISTINCT mdr_report_key, outcome FROM (
+  SELECT mdr_report_key, unnest(from_json(outcome_codes, '["VARCHAR"]')) AS outcome FROM pat) WHERE outcome IS NOT NULL)
+SELECT t.query_id, l.outcome, count(*) AS outcome_reports, any_value(n.total) AS mention_reports
+FROM told t LEFT JOIN listed l ON l.mdr_report_key = t.mdr_report_key
+JOIN (SELECT query_id, count(*) AS total FROM told GROUP BY 1) n ON n.query_id = t.query_id GROUP BY 1, 2
+""")

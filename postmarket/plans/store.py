@@ -83,16 +83,19 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, replaced:
 
 
 class VersionedTable:
-    """A small table kept as numbered versions ``<root>/v<n>``; the newest committed one is current.
+    """A table kept as numbered versions ``<root>/v<n>``; the newest committed one is current.
+
+    A ``small`` one, such as a control table, is written as one file.
 
     A crash mid-write leaves a version without a commit marker, which readers ignore, so
     the previous version stays current.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema):
+    def __init__(self, spark: SparkSession, root: str, schema, small: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.small = small
 
     def current_version(self) -> int | None:
         v = list_versions(self.spark, self.root)
@@ -105,13 +108,13 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v{v}")
 
     def write(self, df: DataFrame) -> int:
-        """Writes ``df`` as the next version (one file: control tables are small).
+        """Writes ``df`` as the next version.
 
         Its number is past every version started so far, finished or not.
         """
         v = max(list_versions(self.spark, self.root, committed=False), default=0) + 1
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-          .coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/v{v}")
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        (rows.coalesce(1) if self.small else rows).write.mode("errorifexists").parquet(f"{self.root}/v{v}")
         return v
 
 

@@ -146,6 +146,12 @@ TABLES = {
 # Ledger columns the load jobs report.
 LEDGER_VIEW = ["partition", "status", "loaded_records", "manifest_records", "export_date"]
 
+LEARNED_LABELS = T.StructType([
+    T.StructField("mdr_text_key", T.StringType()),
+    T.StructField("failure_mode", T.StringType()),
+    T.StructField("severity_bucket", T.StringType()),
+])
+
 FAILURE_MODES = [
     "Device Malfunction",
     "Use Error",
