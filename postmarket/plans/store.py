@@ -97,12 +97,16 @@ class VersionedTable:
         self.schema = schema
         self.small = small
 
+    def versions(self) -> list[int]:
+        return list_versions(self.spark, self.root)
+
     def current_version(self) -> int | None:
-        v = list_versions(self.spark, self.root)
+        v = self.versions()
         return v[-1] if v else None
 
-    def read(self) -> DataFrame:
-        v = self.current_version()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version``, by default the current one."""
+        v = self.current_version() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v{v}")
