@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postmarket.jobs.common import curated
-from postmarket.operators import quality
+from postmarket.operators import quality, versions
 from postmarket.plans import ingest
 from postmarket.plans.refresh import CuratedStore
 from postmarket.plans.store import AppendTable, VersionedTable, replace_partitions
@@ -81,6 +81,16 @@ def land_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "_export_date")
 
 
+def republication_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the fetched archives would change in the partitions they replace; nothing is loaded."""
+    checkpoint_root(spark)
+    outcomes, lines, export_date = staged_file_outcomes(spark, tables_dir)
+    landing = outcomes.where(F.col("status") == "LOADED").checkpoint()
+    landed = ingest.landed_rows(lines, landing, export_date, dt.datetime.now())
+    return versions.republication_changes(read_table(spark, tables_dir, "device_reports"), landed,
+                                          landing.select(F.col("partition").alias("_partition")))
+
+
 def upsert_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger after recording the outcome of every fetched file: publishes the landing ones, then writes a ledger version."""
     checkpoint_root(spark)

@@ -283,3 +283,9 @@ def current_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = spark.read.parquet(f"{root}/reports")
     CuratedStore(spark, f"{root}/curated").refresh(current)
     return versions.report_list(current)
+
+
+def escalated_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports that a later version made more serious, for follow-up."""
+    c = curated(spark, tables_dir)
+    return versions.escalated_reports(c.facts, c.primary_device)

@@ -432,3 +432,16 @@ FROM (
                     FROM fact GROUP BY 1) n ON f.mdr_report_key = n.mdr_report_key)
 WHERE place = 1
 """)
+
+ESCALATED_REPORTS_SQL = over_curated("""
+SELECT r.mdr_report_key, r._partition, (['Death', 'Injury', 'Malfunction'])[r.now] AS event_type,
+  (['Death', 'Injury', 'Malfunction'])[r.before] AS earlier_event_type, p.product_code, p.brand_name
+FROM (
+  SELECT *, min(now) OVER (PARTITION BY mdr_report_key ORDER BY NOT starts_with(_partition, 'all_other'), _partition
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM (SELECT mdr_report_key, _partition,
+          min(CASE event_type WHEN 'Death' THEN 1 WHEN 'Injury' THEN 2 WHEN 'Malfunction' THEN 3 ELSE 4 END) AS now
+        FROM fact WHERE mdr_report_key IS NOT NULL GROUP BY ALL)) r
+LEFT JOIN dprim p ON p.mdr_report_key = r.mdr_report_key
+WHERE r.now < r.before
+""")
