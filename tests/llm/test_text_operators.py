@@ -109,12 +109,49 @@ def test_passages_are_found_whole_and_reordered(spark):
     assert decontamination.contaminated(docs, bench.limit(0)).collect() == []
 
 
-def test_items_beyond_one_pass(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 2)
-    texts = [" ".join(f"{c}{i}" for i in range(8)) for c in "abcdefg"]
-    docs = documents(spark, list(enumerate(texts)))
-    bench = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
-    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, bench).collect()) == [(i, i) for i in range(7)]
+def test_passages_in_scripts_without_spaces_and_short_items(spark):
+    chinese, thai = "水在零度结冰而在一百度沸腾这是常识", "น้ำเดือดที่หนึ่งร้อยองศา"
+    docs = documents(spark, [(1, "前面的话。" + chinese + "，后面的话"), (2, "ก่อน " + thai + " หลัง"), (3, "So: who wrote Hamlet? Nobody knows."), (4, "who wrote the play"),
+                             (5, chinese[:6]), (None, chinese), (7, ""), (7, chinese), (7, chinese)])
+    bench = spark.createDataFrame([(1, chinese), (2, thai), (3, "Who wrote Hamlet?"), (4, "Who?"), (None, chinese), (5, "")], "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, bench).collect()]
+    assert sorted(found, key=str) == sorted([(1, 1), (1, None), (2, 2), (3, 3), (None, 1), (None, None), (7, 1), (7, 1), (7, None), (7, None)], key=str)
+    assert sorted(r.doc_id for r in decontamination.without_benchmarks(docs, bench).collect()) == [4, 5, 7]
+    assert decontamination.contaminated(docs.limit(0), bench).count() == 0
+
+
+def _plainly_tiled(document: list[str], item: list[str], least: int) -> int:
+    """Covered words by looking for the longest free common run again and again."""
+    used, covered = set(), set()
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(document)):
+                n = 0
+                while i + n < len(item) and j + n < len(document) and i + n not in covered and j + n not in used and item[i + n] == document[j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < least:
+            return len(covered)
+        covered.update(range(i, i + n))
+        used.update(range(j, j + n))
+
+
+def test_leaks_equal_plain_tiling_of_every_pair(spark):
+    rng = np.random.default_rng(5)
+    items = [[f"w{w}" for w in rng.integers(0, 60, size=24)] for _ in range(6)]
+    texts = []
+    for n in range(60):
+        item = items[n % 6]
+        cuts = sorted(rng.integers(0, 24, size=2))
+        pieces = [item[:cuts[0]], item[cuts[0]:cuts[1]], item[cuts[1]:]]
+        texts.append(sum((pieces[k] + [f"x{k}"] for k in rng.permutation(3)), []))
+    found = decontamination.contaminated(documents(spark, [(i, " ".join(t)) for i, t in enumerate(texts)]),
+                                         spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    shares = {(d, i): _plainly_tiled(text, item, 5) / 24 for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert {(r.doc_id, r.item_id): r.coverage for r in found.collect()} == {pair: share for pair, share in shares.items() if share >= 0.8}
+    assert 5 < sum(share >= 0.8 for share in shares.values()) < 60
 
 
 def test_greedy_tiles_never_overlap():
