@@ -22,6 +22,8 @@ from postmarket.schemas import LEARNED_LABELS
 TARGETS = ("failure_mode", "severity_bucket")
 #: Columns that words, pairs and report attributes are hashed to.
 FEATURES = 1 << 16
+#: Bits of the map that tells which segments may be labelled: 8 MB, however many labels there are.
+MAP_BITS = 1 << 26
 
 
 def described_segments(raw: DataFrame) -> DataFrame:
@@ -39,6 +41,20 @@ def described_segments(raw: DataFrame) -> DataFrame:
                     F.struct(F.xxhash64(t["text"]), F.xxhash64("facts")).alias("_order")))
 
 
+def maybe_labelled(segments: DataFrame, labelled: DataFrame) -> DataFrame:
+    """All segments whose ``mdr_text_key`` is in ``labelled``, and few others.
+
+    Keys are looked up in a bit map of fixed size, which every task can hold, so other texts needn't travel to a join.
+    """
+    place = F.pmod(F.xxhash64("mdr_text_key"), F.lit(MAP_BITS)) + 1
+    bits = (labelled.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (segments.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "_bucket")
+            .where(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1).select(*segments.columns))
+
+
 def _pipeline(target: str, labels: list[str]) -> Pipeline:
     return Pipeline(stages=[
         NGram(n=2, inputCol="words", outputCol="_pairs"),
@@ -78,7 +94,7 @@ def enrich_corpus(raw: DataFrame, labels: DataFrame, root: str) -> tuple[DataFra
     spark = raw.sparkSession
     segments = described_segments(raw)
     truth = latest_labels(labels, TARGETS[0]).join(latest_labels(labels, TARGETS[1]), "mdr_text_key")
-    known = (segments.join(truth, "mdr_text_key").groupBy("mdr_text_key", *TARGETS)
+    known = (maybe_labelled(segments, truth).join(truth, "mdr_text_key").groupBy("mdr_text_key", *TARGETS)
              .agg(F.min_by(F.struct("words", "facts"), "_order").alias("s")).select("mdr_text_key", *TARGETS, "s.*").checkpoint())
     examples = known.where(~held_out(F.col("mdr_text_key")))
     found = segments

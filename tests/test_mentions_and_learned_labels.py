@@ -61,3 +61,11 @@ def test_without_training_labels_predictions_are_null(spark, tmp_path):
     assert first.count() == 90 and first.where("failure_mode is not null or severity_bucket is not null").count() == 0
     again, _ = learned_labels.enrich_corpus(raw.limit(3), labels.where("mdr_text_key = 'k002'"), root)
     assert {(r.failure_mode, r.severity_bucket) for r in again.collect()} == {("smell", "Injury")} and again.count() <= 3
+
+
+def test_hardly_any_text_without_label_travels(spark):
+    segments = spark.range(5000).select(F.concat(F.lit("t"), "id").alias("mdr_text_key"), "id")
+    labelled = segments.where("id % 100 = 7").select("mdr_text_key")
+    kept = {r.id for r in learned_labels.maybe_labelled(segments, labelled).collect()}
+    assert set(range(7, 5000, 100)) <= kept and len(kept) < 60
+    assert learned_labels.maybe_labelled(segments, labelled.limit(0)).count() == 0
