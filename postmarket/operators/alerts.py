@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postmarket.operators.ranking import computed_once
 from postmarket.operators.search import query_terms, terms
 
 
+def asked_terms_only(narratives: DataFrame, requests: DataFrame) -> DataFrame:
+    """``narratives`` with each text cut to the terms that some request asks for.
+
+    The same requests match it, and joins that build the corpus carry no whole texts.
+    """
+    asked = query_terms(requests).agg(F.collect_set("term").alias("_asked"))
+    kept = F.array_join(F.array_intersect(terms(F.col("narrative_text")), F.col("_asked")), " ")
+    return narratives.crossJoin(F.broadcast(computed_once(asked))).withColumn("narrative_text", kept).select(*narratives.columns)
+
+
 def matching_rows(corpus: DataFrame, requests: DataFrame) -> DataFrame:
     """(query_id, mdr_text_key, mdr_report_key, citation_title, source_url) of the corpus rows that match a request.
 
@@ -15,7 +26,7 @@ def matching_rows(corpus: DataFrame, requests: DataFrame) -> DataFrame:
     ``product_code`` and ``event_type``. Requests without terms match nothing. Texts are reduced to the asked
     terms where they are read.
     """
-    asked = query_terms(requests)
+    asked = computed_once(query_terms(requests))
     needed = asked.groupBy("query_id").agg(F.count(F.lit(1)).alias("_needed"))
     rows = corpus.where(F.col("mdr_text_key").isNotNull()).withColumn("_text", F.xxhash64("narrative_text"))
     held = (rows.select("_text", F.explode(F.array_distinct(terms(F.col("narrative_text")))).alias("term"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postmarket.operators.alerts import matching_rows, new_matches
-from postmarket.operators.curate import Curated, searchable_segments
+from postmarket.operators.alerts import asked_terms_only, matching_rows, new_matches
+from postmarket.operators.curate import Curated, search_corpus, searchable_segments
 from postmarket.operators.ranking import computed_once
 from postmarket.plans.index import SearchIndexStore
 from postmarket.plans.ingest import IngestPaths, read_raw, run_ingest
@@ -17,8 +17,11 @@ def sync_with_alerts(spark: SparkSession, paths: IngestPaths, index: SearchIndex
 
     The matches of the old store are kept before it changes. Run again on the synced store, it gives no rows.
     """
-    before = computed_once(matching_rows(Curated(read_raw(spark, paths.store)).corpus, requests))
+    def matches(c: Curated) -> DataFrame:
+        return matching_rows(search_corpus(asked_terms_only(c.narratives, requests), c.facts, c.primary_device), requests)
+
+    before = computed_once(matches(Curated(read_raw(spark, paths.store))))
     published = run_ingest(spark, paths, entries, staged, mode="SYNC").published
     now = Curated(read_raw(spark, paths.store))
     index.refresh(searchable_segments(now.narratives), published)
-    return new_matches(before, matching_rows(now.corpus, requests))
+    return new_matches(before, matches(now))

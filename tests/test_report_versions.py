@@ -48,3 +48,13 @@ def test_alerts_list_only_new_matches(spark):
     before, after = (alerts.matching_rows(curate.Curated(reports_df(spark, rows)).corpus, requests) for rows in (old, new))
     assert sorted((r.query_id, r.mdr_text_key, r.mdr_report_key) for r in alerts.new_matches(before, after).collect()) == [(1, "t3", "3"), (2, "t1", "1")]
     assert alerts.new_matches(after, after).count() == 0
+
+
+def test_texts_cut_to_asked_terms_match_alike(spark):
+    c = curate.Curated(reports_df(spark, [report("1", mdr_text=[text("t1", "During use: LEAKING seal, again."), text("t2", "The pump was found to be silent.")])]))
+    requests = spark.createDataFrame([(1, "seal leaking", None, None), (2, "pump leaking", None, None), (3, "?!", None, None)],
+                                     "query_id long, query_text string, product_code string, event_type string")
+    cut = alerts.asked_terms_only(c.narratives, requests)
+    assert sorted((r.mdr_text_key, r.narrative_text) for r in cut.collect()) == [("t1", "leaking seal"), ("t2", "pump")]
+    found = alerts.matching_rows(curate.search_corpus(cut, c.facts, c.primary_device), requests).collect()
+    assert found == alerts.matching_rows(c.corpus, requests).collect() and [r.query_id for r in found] == [1]
