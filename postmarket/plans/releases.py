@@ -41,9 +41,9 @@ class ReleaseStore:
         if names:
             rows = raw.where(F.col(PARTITION_COLUMN).isin(names))
             for table, build in RELEASED_TABLES.items():
-                # Sorted, so that a scan skips the row groups of partitions that a later release replaced.
-                (build(rows).hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN)
-                 .write.parquet(f"{self.root}/data/{folder}/{table}"))
+                # Written as read: a store's files hold one partition each, so its rows stay together without a shuffle, and
+                # a scan skips the row groups of partitions that a later release replaced.
+                build(rows).write.parquet(f"{self.root}/data/{folder}/{table}")
         return self.record.write(kept.unionByName(changed.withColumn("folder", F.lit(folder))))
 
     def read(self, table: str, release: int | None = None) -> DataFrame:

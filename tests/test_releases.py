@@ -2,6 +2,7 @@
 
 import pytest
 from fixtures import report, reports_df
+from pyspark.sql import functions as F
 
 from postmarket.plans import releases
 
@@ -35,3 +36,10 @@ def test_a_release_keeps_its_tables_after_the_next(spark, tmp_path, monkeypatch)
     assert store.publish(later.limit(0)) == 3
     rows = {(r.release, r.table_name): (r.row_count, r.report_count, r.is_current) for r in store.overview().collect()}
     assert len(rows) == 18 and rows[3, "dim_device"] == (0, 0, True) and rows[2, "raw_device_event"] == (3, 3, False)
+
+
+def test_rows_are_released_where_they_are_read(spark, tmp_path):
+    store = releases.ReleaseStore(spark, str(tmp_path))
+    store.publish(reports_df(spark, [report(str(i), _partition=f"p{i % 2}") for i in range(30)]).repartition(3))
+    for table in (releases.RAW_TABLE, "fact_adverse_event"):
+        assert store.read(table).select(F.input_file_name()).distinct().count() == 3
