@@ -163,13 +163,13 @@ def _gain(often: np.ndarray, slowed: np.ndarray) -> np.ndarray:
 
 
 class _Questions:
-    """A batch of items: their hashed terms and weights one item after the other, and where each item begins."""
+    """A batch of items: their distinct hashed terms, and for each item its weights and its terms' places among them."""
 
     def __init__(self, items: list[dict]):
         self.ids, self.least = [i["item_id"] for i in items], [i["least"] for i in items]
-        self.weights = np.array([w for i in items for w in i["weights"]], np.float64)
-        self.starts = np.cumsum([0, *(len(i["terms"]) for i in items[:-1])])
-        self.terms, self.place = np.unique(_hashed([t.encode() for i in items for t in i["terms"]]), return_inverse=True)
+        self.weights = [np.array(i["weights"], np.float64) for i in items]
+        self.terms, places = np.unique(_hashed([t.encode() for i in items for t in i["terms"]]), return_inverse=True)
+        self.places = np.split(places, np.cumsum([len(w) for w in self.weights[:-1]]))
 
 
 def _block_bounds(block: dict, asked: _Questions, documents: int, length: int) -> np.ndarray:
@@ -178,7 +178,7 @@ def _block_bounds(block: dict, asked: _Questions, documents: int, length: int) -
     slices = np.frombuffer(block["slices"], np.uint8).reshape(bits, -1)
     slowed = _slowed(np.asarray(block["lengths"], np.int64), documents, length)
     most = np.asarray(block["most"], np.int64)
-    bounds = np.zeros((len(asked.starts), size))
+    bounds = np.zeros((len(asked.ids), size))
     have, before = None, np.zeros(size, np.int64)
     for i in range(len(LEVELS)):
         rows = np.bitwise_and.reduce(slices[_places(asked.terms ^ _MIXERS[i], bits)], axis=1)
@@ -188,7 +188,9 @@ def _block_bounds(block: dict, asked: _Questions, documents: int, length: int) -
         at_most = np.minimum(LEVELS[i + 1] - 1, most) if i + 1 < len(LEVELS) else most
         gain = _gain(at_most, slowed)
         held = np.unpackbits(have, axis=1, count=size)
-        bounds += np.add.reduceat(held[asked.place] * asked.weights[:, None], asked.starts, axis=0) * np.maximum(gain - before, 0)
+        more = np.maximum(gain - before, 0)
+        for row, weights, places in zip(bounds, asked.weights, asked.places):
+            row += weights @ held[places] * more
         before = np.maximum(gain, before)
     return bounds
 
@@ -230,7 +232,6 @@ def _bounded(index: DataFrame, items: DataFrame, best: int | None, id_type: T.Da
     return index.drop("terms", "holding").crossJoin(batches).mapInArrow(bound, schema)
 
 
-@F.pandas_udf(T.LongType())
 def _exact_score(text: pd.Series, terms: pd.Series, weights: pd.Series, documents: pd.Series, length: pd.Series) -> pd.Series:
     scores, seen, counts, total = [], None, None, 0
     for words, asked, weight, n, all_terms in zip(text, terms, weights, documents, length):
@@ -243,6 +244,10 @@ def _exact_score(text: pd.Series, terms: pd.Series, weights: pd.Series, document
     return pd.Series(scores, dtype="int64")
 
 
+# Spark repeats a deterministic function for the filter on its result, with Python workers of their own.
+_exact_score_once = F.pandas_udf(_exact_score, T.LongType()).asNondeterministic()
+
+
 def _ranked(candidates: DataFrame, items: DataFrame, documents: DataFrame, k: int) -> DataFrame:
     """The k best of the candidates by exact score, ties by doc_id.
 
@@ -257,7 +262,7 @@ def _ranked(candidates: DataFrame, items: DataFrame, documents: DataFrame, k: in
     asked = items.select(F.col("item_id").alias("_item"), "terms", "weights", "documents", "length")
     scored = pairs.join(asked, F.col("item_id").eqNullSafe(F.col("_item"))).select(
         F.col("item_id").alias("_item"), F.col("digest").alias("_digest"),
-        _exact_score("text", "terms", "weights", "documents", "length").alias("score"))
+        _exact_score_once("text", "terms", "weights", "documents", "length").alias("score"))
     hits = first.join(scored, F.col("item_id").eqNullSafe(F.col("_item")) & (F.col("digest") == F.col("_digest"))).filter("score > 0")
     return top_k_per_group(hits.select("item_id", "doc_id", "score"), ["item_id"], k, [F.col("score").desc(), F.col("doc_id").asc_nulls_last()])
 
