@@ -139,7 +139,8 @@ def _known_seeds(text: Column, items: DataFrame) -> Column:
                 rows.append(np.unique(seeds[bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1]).view(np.int64))
             yield pd.Series(rows)
 
-    return found(text)
+    # Else Spark repeats it for the filter on its result, with Python workers of their own.
+    return found.asNondeterministic()(text)
 
 
 def _tiles(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -157,7 +158,7 @@ def _tiles(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFr
 def _leaks(documents: DataFrame, benchmark: DataFrame, coverage: float) -> DataFrame:
     """(digest, item, coverage, tiles) for every distinct text and benchmark text that it covers, both by their digests."""
     items = stored(benchmark.select(F.md5("text").alias("item"), F.col("text").alias("item_text")).dropna().dropDuplicates(["item"])
-                   .withColumn("s", F.pandas_udf(_item_seeds, SEEDS)("item_text")).select("item", "item_text", "s.words", "s.seeds")
+                   .withColumn("s", F.pandas_udf(_item_seeds, SEEDS).asNondeterministic()("item_text")).select("item", "item_text", "s.words", "s.seeds")
                    .filter(F.size("seeds") > 0), "benchmark-items")
     suspects = stored(documents.select("text", _known_seeds(F.coalesce("text", F.lit("")), items).alias("seeds"))
                       .filter(F.size("seeds") > 0).withColumn("digest", F.md5("text")).dropDuplicates(["digest"]), "benchmark-suspects")

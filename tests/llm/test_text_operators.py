@@ -154,6 +154,21 @@ def test_leaks_equal_plain_tiling_of_every_pair(spark):
     assert 5 < sum(share >= 0.8 for share in shares.values()) < 60
 
 
+def test_passages_are_sought_once_in_each_text(spark, monkeypatch):
+    written = {}
+    store = decontamination.stored
+
+    def watched(df, name):
+        written[name] = df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+        return store(df, name)
+
+    monkeypatch.setattr(decontamination, "stored", watched)
+    passage = "one two three four five six seven"
+    bench = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    assert decontamination.without_benchmarks(documents(spark, [(1, passage), (2, "eight")]), bench).count() == 1
+    assert written == {"benchmark-items": 1, "benchmark-suspects": 1, "benchmark-tiles": 1}
+
+
 def test_greedy_tiles_never_overlap():
     tiles = decontamination.greedy_tiles([(0, 100, 10), (5, 205, 12), (0, 300, 6)], 20, 5)
     assert sorted(tiles) == [(0, 100, 5), (5, 205, 12)]
