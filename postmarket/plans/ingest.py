@@ -254,15 +254,18 @@ def run_ingest(spark: SparkSession, paths: IngestPaths, entries: DataFrame, stag
     export_date = dt.date.fromisoformat(newest) if newest else None
 
     names = chosen.select(F.col("file").alias("src_file"))
-    # Lines are parsed twice rather than stored: the outcome pass needs only validity, and
-    # the landing pass reads only lines of landing files.
+    # Lines are parsed again rather than stored: the outcome pass needs only validity, and
+    # the later passes read only lines of failing and of landing files.
     chosen_staged = staged.join(F.broadcast(names), "src_file", "left_semi")
-    lines = parsed_lines(chosen_staged)
-    outcomes = file_outcomes(chosen, lines, chosen_staged.select("src_file")).checkpoint()
+    outcomes = file_outcomes(chosen, parsed_lines(chosen_staged), chosen_staged.select("src_file")).checkpoint()
 
-    quarantined_lines(lines, outcomes, now).write.mode("append").parquet(paths.quarantine)
+    def lines_with(status: str) -> DataFrame:
+        files = outcomes.where(F.col("status") == status).select(F.col("file").alias("src_file"))
+        return staged.join(F.broadcast(files), "src_file", "left_semi")
 
-    landed = landed_rows(lines, outcomes, export_date, now)
+    quarantined_lines(parsed_lines(lines_with("FAILED")), outcomes, now).write.mode("append").parquet(paths.quarantine)
+
+    landed = landed_rows(parsed_lines(lines_with("LOADED"), known_valid=True), outcomes, export_date, now)
     loaded = outcomes.where(F.col("status") == "LOADED").select("partition", "loaded_records").collect()
     published = sorted(r[0] for r in loaded)
     with_rows = [r[0] for r in loaded if r[1] > 0]
@@ -270,7 +273,7 @@ def run_ingest(spark: SparkSession, paths: IngestPaths, entries: DataFrame, stag
         replace_partitions(spark, landed, paths.store, published, present=with_rows)
     if published and mode == "SYNC":
         # Before the ledger: a run stopped in between is done again from the same ledger.
-        CuratedStore(spark, paths.curated).refresh(read_raw(spark, paths.store))
+        CuratedStore(spark, paths.curated).refresh(read_raw(spark, paths.store), arranged=True)
 
     new_ledger = ledger_after(current, outcomes, export_date, now)
     ledger_table.write(new_ledger)
@@ -294,7 +297,7 @@ def load_and_verify(spark: SparkSession, paths: IngestPaths, entries: DataFrame,
     loaded = run_ingest(spark, paths, entries, staged, mode="BACKFILL")
     raw = read_raw(spark, paths.store)
     curated = CuratedStore(spark, paths.curated)
-    curated.refresh(raw)
+    curated.refresh(raw, arranged=True)
     return verify_load(raw, curated.read("event_narrative"), curated.read("fact_adverse_event"), loaded.ledger, manifest_scan(entries))
 
 

@@ -69,19 +69,22 @@ class CuratedStore:
         gone = [r[0] for r in last.join(current, "_partition", "left_anti").select("_partition").collect()]
         return sorted(recompute), sorted(gone), current
 
-    def refresh(self, raw: DataFrame, full: bool = False) -> DataFrame:
-        """Brings the tables in line with ``raw``; returns (table_name, rows)."""
+    def refresh(self, raw: DataFrame, full: bool = False, arranged: bool = False) -> DataFrame:
+        """Brings the tables in line with ``raw``; returns (table_name, rows).
+
+        A stored ``raw`` is ``arranged``: its files hold one partition each, so its rows are written without a shuffle.
+        """
         recompute, gone, current = self.changed_partitions(raw, full)
         part = raw.where(F.col("_partition").isin(recompute)) if recompute else raw.limit(0)
         for name, build in CURATED_TABLES.items():
             out = build(part)
             if not path_exists(self.spark, self.path(name)):
-                write_partitioned(build(raw), self.path(name))
+                write_partitioned(build(raw), self.path(name), arranged)
                 continue
             stale = set(gone)
             if full:  # also what an earlier state no longer names
                 stale |= {r[0] for r in self.read(name).select("_partition").distinct().collect()} - set(recompute)
-            replace_partitions(self.spark, out, self.path(name), recompute + sorted(stale))
+            replace_partitions(self.spark, out, self.path(name), recompute + sorted(stale), arranged=arranged)
         self.state.write(current)
         return self.row_counts()
 

@@ -53,16 +53,17 @@ def single_object(body: Column) -> Column:
     return body.rlike("^" + JSON_SPACE + "*\\{") & (folded == "0")
 
 
-def parsed_lines(staged: DataFrame) -> DataFrame:
+def parsed_lines(staged: DataFrame, known_valid: bool = False) -> DataFrame:
     """Non-blank staged lines with their parse: ``valid``, ``mdr_report_key`` and ``report``.
 
     ``report`` is the line as a typed report struct (null when invalid); the key is the
-    top-level ``mdr_report_key`` when it is a JSON string.
+    top-level ``mdr_report_key`` when it is a JSON string. Lines ``known_valid`` from an
+    earlier pass aren't judged again.
     """
     lines = staged.where(~is_blank(F.col("body")))
     v = F.try_parse_json(F.col("body"))
     with_v = lines.withColumn("_v", v)
-    valid = F.col("_v").isNotNull() & single_object(F.col("body"))
+    valid = F.lit(True) if known_valid else F.col("_v").isNotNull() & single_object(F.col("body"))
     key_v = F.try_variant_get(F.col("_v"), "$.mdr_report_key", "variant")
     key = F.when(F.schema_of_variant(key_v) == "STRING", F.try_variant_get(key_v, "$", "string"))
     return (with_v.withColumn("valid", F.coalesce(valid, F.lit(False)))

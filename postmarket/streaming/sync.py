@@ -80,7 +80,7 @@ def process_manifest(spark: SparkSession, targets: SyncTargets, entries: DataFra
                                ledger=None if ledger_table.current_version() else initial_ledger,
                                mode="SYNC", detect=detect, now=now, record=False)
     store = CuratedStore(spark, targets.curated)
-    store.refresh(ingest.read_raw(spark, targets.ingest.store))
+    store.refresh(ingest.read_raw(spark, targets.ingest.store), arranged=True)
     c = StoredCurated(store)
     loaded = result.ledger.where((F.col("export_date") == F.lit(export).cast("date")) & (F.col("status") == "LOADED"))
     segments = curate.searchable_segments(c.narratives)

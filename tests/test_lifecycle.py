@@ -62,6 +62,20 @@ def rows_by_partition(spark, paths):
     return {r[0]: r[1] for r in s.groupBy("_partition").count().collect()}
 
 
+def test_only_failing_and_landing_lines_are_parsed_again(spark, store, monkeypatch):
+    parsed, parse = [], ingest.parsed_lines
+
+    def watched(lines, **kw):
+        parsed.append((sorted(r[0] for r in lines.select("src_file").collect()), kw))
+        return parse(lines, **kw)
+
+    monkeypatch.setattr(ingest, "parsed_lines", watched)
+    good, bad = url("2024q1"), url("2024q2")
+    ingest.run_ingest(spark, store, manifest(spark, "2026-12-06", [(good, 2), (bad, 1)]),
+                      staged(spark, {good: [line("n1"), line("n2")], bad: ['{"mdr_report_key": "n4", "event']}))
+    assert parsed == [([good, good, bad], {}), ([bad], {}), ([good, good], {"known_valid": True})]
+
+
 def test_backfill_rerun_and_failed_file(spark, store):
     entries = manifest(spark, "2026-12-06", [(url("2024q1"), 2), (url("2024q2"), 2), (url("2024q3"), 1)])
     lines = staged(spark, {url("2024q1"): [line("n1"), line("n2")],
